@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.jobs import run_store, table
-from tripmart.plans import loads, reports
-from tripmart.schemas import FLIGHT_INFO, FLIGHT_PRICE
+from tripmart.plans import loads, reports, staging
+from tripmart.schemas import FLIGHT_PRICE
 from tripmart.sources import flights as feed
-from tripmart.sources.csv_files import read_dated_csv, write_dated_csv
 from tripmart.sources.offers import flatten_offers as flatten_offer_responses
 from tripmart.sources.store import read_stored, seed_table
 
@@ -45,32 +43,17 @@ def fare_request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                                          table(spark, data_dir, "offer_responses"))
 
 
-STAGING_DATE = "run_date"
-
-
-def stage_flights(flights: DataFrame, path: str) -> None:
-    """Stages flight rows as one CSV folder per run date (the calendar date of run_ts)."""
-    rows = flights.select(F.to_date("run_ts").alias(STAGING_DATE), *FLIGHT_INFO.fieldNames())
-    write_dated_csv(rows, path, STAGING_DATE)
-
-
-def stage_fares(fare_rows: DataFrame, path: str) -> None:
-    """Stages a fare batch as one CSV folder per run date."""
-    rows = fare_rows.select(F.to_date("run_ts").alias(STAGING_DATE), *FLIGHT_PRICE.fieldNames())
-    write_dated_csv(rows, path, STAGING_DATE)
-
-
 def flight_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stages each day's extracted flights as CSV and returns the staged rows read back."""
     path = run_store(spark, "flight_staging_csv").path("staging/flight_info")
-    stage_flights(feed.flatten_flights(table(spark, data_dir, "flight_pages")), path)
-    return read_dated_csv(spark, path, FLIGHT_INFO, STAGING_DATE)
+    staging.stage_flights(feed.flatten_flights(table(spark, data_dir, "flight_pages")), path)
+    return staging.read_staged_flights(spark, path)
 
 
 def fare_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stages each day's deduplicated fare batch as CSV and returns the staged rows read back."""
     path = run_store(spark, "fare_staging_csv").path("staging/flight_price")
     batch = loads.fare_batch(flatten_offer_responses(table(spark, data_dir, "offer_responses")))
-    stage_fares(batch, path)
-    return read_dated_csv(spark, path, FLIGHT_PRICE, STAGING_DATE)
+    staging.stage_fares(batch, path)
+    return staging.read_staged_fares(spark, path)
 

@@ -166,3 +166,16 @@ def flights_daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     return workflows.flights_daily_refresh(
         spark, store, table(spark, data_dir, "flight_pages"), table(spark, data_dir, "offer_responses"),
         table(spark, data_dir, "country_city_code"), table(spark, data_dir, "lat_lon_info"), as_of)
+
+
+def destination_overview(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                         country: str | None = None, city: str | None = None) -> DataFrame:
+    """Each priced flight of the day with its destination's weather, rate and coordinates."""
+    dim = table(spark, data_dir, "country_city_code")
+    board, fares = _board_and_fares(spark, data_dir, as_of)
+    return marts.destination_overview(
+        marts.priced_flights(board, fares, as_of),
+        marts.weather_today(table(spark, data_dir, "weather"), dim, as_of),
+        marts.latest_rates(table(spark, data_dir, "exchange_rate"), dim),
+        marts.city_coordinates(table(spark, data_dir, "lat_lon_info"), dim),
+        country, city)

@@ -31,11 +31,12 @@ def run_stream(spark: SparkSession, landing_path: str, schema: T.StructType, fol
                max_files_per_trigger: int = 1) -> StreamingQuery:
     """Folds every file landed so far into the store, one micro-batch per ``max_files_per_trigger`` files.
 
-    Runs with ``availableNow``: it processes what has landed, then stops; run it again
-    (same checkpoint) to pick up files landed since.
+    Files are taken in the order they landed (modification time), from the folder and
+    its subfolders. Runs with ``availableNow``: it processes what has landed, then
+    stops; run it again (same checkpoint) to pick up files landed since.
     """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing_path))
+              .option("recursiveFileLookup", "true").parquet(landing_path))
     query = (stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -44,7 +45,7 @@ def run_stream(spark: SparkSession, landing_path: str, schema: T.StructType, fol
 
 def _touched_runs(batch: DataFrame, landing_path: str, schema: T.StructType) -> DataFrame:
     """All landed rows of the runs present in ``batch`` (a fresh listing of the folder)."""
-    landed = batch.sparkSession.read.schema(schema).parquet(landing_path)
+    landed = batch.sparkSession.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing_path)
     return landed.join(batch.select("run_ts").distinct(), "run_ts", "left_semi")
 
 
