@@ -201,3 +201,156 @@ def triage(data_dir: str) -> list[dict]:
             out.append({"source": name, "response_id": r["response_id"], "status": r["status"], "state": state,
                         "n_items": n})
     return out
+
+
+def flatten_catalog(data_dir: str) -> list[dict]:
+    chosen: dict = {}
+    for r in load(data_dir, "catalog_pages"):
+        body, valid = parsed(r["body"])
+        data = body.get("data") if isinstance(body, dict) else None
+        if r["status"] != 200 or not valid or not isinstance(data, list):
+            continue
+        k = (r["kind"], r["offset"])
+        if k not in chosen or (r["fetched_at"], r["response_id"]) > (chosen[k][0]["fetched_at"], chosen[k][0]["response_id"]):
+            chosen[k] = (r, body)
+    out = []
+    for (kind, off), (_, body) in chosen.items():
+        total = get(body, "pagination", "total")
+        if total is not None and off >= total:
+            continue
+        for pos, e in enumerate(body["data"]):
+            def g(f, e=e):
+                return e.get(f) if isinstance(e, dict) else None
+            if kind == "airports":
+                vals = (g("city_iata_code"), g("airport_name"), g("country_iso2"), g("country_name"), None)
+            elif kind == "cities":
+                vals = (g("iata_code"), g("city_name"), g("country_iso2"), None, None)
+            else:
+                vals = (None, None, g("country_iso2"), g("country_name"), g("currency_name"))
+            out.append(dict(zip(("kind", "offset", "pos", "code", "name", "country_code", "country_name", "currency"),
+                                (kind, off, pos) + vals)))
+    return sorted(out, key=lambda r: (r["kind"], r["offset"], r["pos"]))
+
+
+def strip(s):
+    return None if s is None else s.replace("\r", "").replace("\n", "")
+
+
+def city_catalog(data_dir: str) -> list[dict]:
+    entries = flatten_catalog(data_dir)
+    cities, countries = {}, {}
+    for e in entries:
+        if e["kind"] == "cities" and e["code"] is not None and e["code"] not in cities:
+            cities[e["code"]] = e
+        if e["kind"] == "countries" and e["country_code"] not in countries:
+            countries[e["country_code"]] = {**e, "country_name": strip(e["country_name"])}
+    out = []
+    for code, c in cities.items():
+        m = countries.get(c["country_code"])
+        out.append({"city_code": code, "city_name": c["name"], "country_code": c["country_code"],
+                    "country_name": m["country_name"] if m else "", "currency": m["currency"] if m else ""})
+    return out
+
+
+def catalog_distincts(data_dir: str) -> list[dict]:
+    air = [e for e in flatten_catalog(data_dir) if e["kind"] == "airports"]
+    vals = {("country_name", strip(e["country_name"])) for e in air if e["country_name"] is not None}
+    vals |= {("airport_name", e["name"]) for e in air}
+    vals |= {("city_iata_code", e["code"]) for e in air}
+    return [{"field": f, "value": v} for f, v in vals]
+
+
+def catalog_profile(data_dir: str) -> list[dict]:
+    fields = {"airports": (("country_name", "country_name"), ("airport_name", "name"), ("city_iata_code", "code")),
+              "cities": (("iata_code", "code"), ("city_name", "name"), ("country_iso2", "country_code")),
+              "countries": (("country_iso2", "country_code"), ("country_name", "country_name"),
+                            ("currency_name", "currency"))}
+    entries = flatten_catalog(data_dir)
+    out = []
+    for kind, fs in fields.items():
+        rows = [e for e in entries if e["kind"] == kind]
+        for name, col in fs:
+            vals = [e[col] for e in rows]
+            out.append({"kind": kind, "field": name, "n_rows": len(rows), "n_null": sum(v is None for v in vals),
+                        "n_distinct": len({v for v in vals if v is not None})})
+    return out
+
+
+ALIASES = {"사우디": ["사우디아라비아"], "위안화": ["중국"], "덴마아크": ["덴마크"], "말레이지아": ["말레이시아"],
+           "유로": ["네덜란드", "스페인", "독일", "아일랜드", "포르투갈", "이탈리아", "프랑스", "오스트리아", "룩셈부르크"]}
+
+
+def expand_currency_aliases(data_dir: str) -> list[dict]:
+    out = []
+    for q in rate_snapshot_scan(data_dir):
+        targets = ALIASES.get(q["country"])
+        if targets is None:
+            out.append({k: q[k] for k in ("response_id", "pos", "run_ts", "fetched_at", "country", "unit", "rate")})
+        else:
+            for t in targets:
+                out.append({"response_id": q["response_id"], "pos": q["pos"], "run_ts": q["run_ts"],
+                            "fetched_at": q["fetched_at"], "country": t,
+                            "unit": q["unit"] if q["unit"] is not None else q["country"], "rate": q["rate"]})
+    return out
+
+
+def rate_conformance(data_dir: str) -> list[dict]:
+    out = []
+    for r in expand_currency_aliases(data_dir):
+        missing = [n for n, v in (("country", r["country"]), ("exchange_rate", r["rate"]),
+                                  ("currency_unit", r["unit"])) if v is None]
+        out.append({"response_id": r["response_id"], "pos": r["pos"], "exchange_date": r["run_ts"].date(),
+                    "country": r["country"], "exchange_rate": r["rate"], "currency_unit": r["unit"],
+                    "created_date": r["run_ts"], "fetched_at": r["fetched_at"], "ok": not missing,
+                    "reason": ",".join(missing) if missing else None})
+    return out
+
+
+def _latest(rows, key, order):
+    best = {}
+    for r in rows:
+        k = key(r)
+        if k not in best or order(r) > order(best[k]):
+            best[k] = r
+    return list(best.values())
+
+
+def _desc(v):
+    """Sort key putting NULL below every value (for 'greater wins' comparisons)."""
+    return (v is not None, v if v is not None else 0)
+
+
+def rate_ingest(data_dir: str) -> list[dict]:
+    stored = [{**r, "new": False, "fetched_at": None, "pos": None} for r in load(data_dir, "exchange_rate")]
+    new = [{**r, "new": True} for r in rate_conformance(data_dir) if r["ok"]]
+    def order(r):
+        return (_desc(r["created_date"]), r["new"], _desc(r["fetched_at"]), _desc(r["pos"]),
+                _desc(r["exchange_rate"]), _desc(r["currency_unit"]))
+    return _latest(stored + new, lambda r: (r["exchange_date"], r["country"]), order)
+
+
+WEATHER_RULES = (("weather_date", None), ("country", 2), ("city", 32), ("weather_condition", 32),
+                 ("max_temp", None), ("min_temp", None), ("rain_amount", None))
+
+
+def weather_conformance(data_dir: str) -> list[dict]:
+    out = []
+    for r in flatten_forecast(data_dir):
+        v = []
+        for col, n in WEATHER_RULES:
+            if r[col] is None:
+                v.append(f"{col}:null")
+            elif n is not None and len(r[col]) > n:
+                v.append(f"{col}:length")
+        out.append({**r, "ok": not v, "violations": v})
+    return out
+
+
+def weather_ingest(data_dir: str) -> list[dict]:
+    stored = [{**r, "new": False, "fetched_at": None, "pos": None} for r in load(data_dir, "weather")]
+    new = [{**r, "new": True, "created_date": r["run_ts"]} for r in weather_conformance(data_dir) if r["ok"]]
+    def order(r):
+        return (_desc(r["created_date"]), r["new"], _desc(r["fetched_at"]), _desc(r["pos"]),
+                _desc(r["max_temp"]), _desc(r["min_temp"]), _desc(r["rain_amount"]),
+                _desc(r["weather_condition"]))
+    return _latest(stored + new, lambda r: (r["weather_date"], r["country"], r["city"]), order)

@@ -8,7 +8,7 @@ import pytest
 
 from tests import bruteforce
 from tests.compare import _norm, diff, rows_of_spark
-from tripmart.jobs import fares, flights, landed, rates, weather
+from tripmart.jobs import catalog, fares, flights, landed, rates, weather
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -115,3 +115,50 @@ def test_fare_delta_and_ingest(spark, root, folder):
                         "price": r["price"], "cabin": r["cabin"], "created_date": r["departure_date"]}
     _check(fares.fare_delta(spark, d), list(delta.values()))
     _check(fares.fare_ingest(spark, d), history + list(delta.values()))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", ["flatten_catalog", "city_catalog", "catalog_distincts", "catalog_profile"])
+def test_catalog_jobs(spark, root, folder, name):
+    d = f"{root}/{folder}"
+    _check(getattr(catalog, name)(spark, d), getattr(bruteforce, name)(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_expand_currency_aliases(spark, root, folder):
+    d = f"{root}/{folder}"
+    _check(rates.expand_currency_aliases(spark, d), bruteforce.expand_currency_aliases(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rate_conformance(spark, root, folder):
+    d = f"{root}/{folder}"
+    _check(rates.rate_conformance(spark, d), bruteforce.rate_conformance(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rate_ingest(spark, root, folder):
+    d = f"{root}/{folder}"
+    _check(rates.rate_ingest(spark, d), bruteforce.rate_ingest(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_weather_conformance(spark, root, folder):
+    d = f"{root}/{folder}"
+    _check(weather.weather_conformance(spark, d), bruteforce.weather_conformance(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_weather_ingest(spark, root, folder):
+    d = f"{root}/{folder}"
+    _check(weather.weather_ingest(spark, d), bruteforce.weather_ingest(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_flight_profile_approx_within_five_percent(spark, root, folder):
+    d = f"{root}/{folder}"
+    exact = {r.column: r for r in flights.flight_profile(spark, d).collect()}
+    for r in flights.flight_profile_approx(spark, d).collect():
+        e = exact[r.column]
+        assert (r.n_rows, r.n_null) == (e.n_rows, e.n_null)
+        assert abs(r.n_distinct_approx - e.n_distinct) <= 0.05 * e.n_distinct
