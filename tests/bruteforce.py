@@ -354,3 +354,65 @@ def weather_ingest(data_dir: str) -> list[dict]:
                 _desc(r["max_temp"]), _desc(r["min_temp"]), _desc(r["rain_amount"]),
                 _desc(r["weather_condition"]))
     return _latest(stored + new, lambda r: (r["weather_date"], r["country"], r["city"]), order)
+
+
+def _latest_status(attempts):
+    return max(attempts, key=lambda a: (a["fetched_at"], a["response_id"]))["status"]
+
+
+def refetch_list(data_dir: str) -> list[dict]:
+    states = {(t["source"], t["response_id"]): t["state"] for t in triage(data_dir)}
+    out = []
+    walk = {(p["run_ts"], p["offset"]) for p in page_walk(data_dir)}
+    groups: dict = {}
+    for a in load(data_dir, "flight_pages"):
+        body, valid = parsed(a["body"])
+        usable = a["status"] == 200 and valid and isinstance(body, dict) and isinstance(body.get("data"), list)
+        groups.setdefault((a["run_ts"], a["offset"]), []).append((a, usable))
+    for (run, off), atts in groups.items():
+        if (run, off) in walk and not any(u for _, u in atts):
+            out.append({"source": "flight_pages", "request": str(off), "run_ts": run, "attempts": len(atts),
+                        "last_status": _latest_status([a for a, _ in atts])})
+    others = {"offer_responses": ("destination", "departure_date"), "forecast_responses": ("country", "city"),
+              "rate_responses": (), "catalog_pages": ("kind", "offset")}
+    for name, parts in others.items():
+        groups = {}
+        for a in load(data_dir, name):
+            groups.setdefault((a["run_ts"],) + tuple(a[p] for p in parts), []).append(a)
+        for key, atts in groups.items():
+            if not any(states[(name, a["response_id"])] in ("ok", "empty") for a in atts):
+                out.append({"source": name, "request": "|".join("" if v is None else str(v) for v in key[1:]),
+                            "run_ts": key[0], "attempts": len(atts), "last_status": _latest_status(atts)})
+    return out
+
+
+def fare_request_coverage(data_dir: str) -> list[dict]:
+    rows = sorted(flatten_flights(data_dir), key=lambda r: (r["run_ts"], r["offset"], r["pos"]))
+    anchor = {}
+    for r in rows:
+        anchor.setdefault(r["run_ts"], r["created_date"])
+    requested = {(r["run_ts"], r["arrival_city"], anchor[r["run_ts"]]) for r in rows
+                 if r["created_date"] == anchor[r["run_ts"]] and r["arrival_city"] is not None}
+    states = {t["response_id"]: t for t in triage(data_dir) if t["source"] == "offer_responses"}
+    attempts: dict = {}
+    for a in load(data_dir, "offer_responses"):
+        attempts.setdefault((a["run_ts"], a["destination"], a["departure_date"]), []).append(a)
+    out = []
+    for key in requested | set(attempts):
+        atts = attempts.get(key, [])
+        ts = [states[a["response_id"]] for a in atts]
+        if key not in requested:
+            state = "unrequested"
+        elif not atts:
+            state = "missing"
+        elif any(t["state"] == "ok" for t in ts):
+            state = "ok"
+        elif any(t["state"] == "empty" for t in ts):
+            state = "empty"
+        else:
+            state = "failed"
+        ok = [a for a in atts if states[a["response_id"]]["state"] == "ok"]
+        n = states[max(ok, key=lambda a: (a["fetched_at"], a["response_id"]))["response_id"]]["n_items"] if ok else 0
+        out.append({"run_ts": key[0], "destination": key[1], "departure_date": key[2], "state": state,
+                    "n_offers": n, "attempts": len(atts)})
+    return out

@@ -162,3 +162,15 @@ def test_flight_profile_approx_within_five_percent(spark, root, folder):
         e = exact[r.column]
         assert (r.n_rows, r.n_null) == (e.n_rows, e.n_null)
         assert abs(r.n_distinct_approx - e.n_distinct) <= 0.05 * e.n_distinct
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_refetch_list(spark, root, folder):
+    d = f"{root}/{folder}"
+    _check(landed.refetch_list(spark, d), bruteforce.refetch_list(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_fare_request_coverage(spark, root, folder):
+    d = f"{root}/{folder}"
+    _check(fares.fare_request_coverage(spark, d), bruteforce.fare_request_coverage(d))
