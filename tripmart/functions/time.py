@@ -26,13 +26,17 @@ def iso_day(c: Column) -> Column:
 
 
 def time_text(c: Column) -> Column:
-    """Time of day of a timestamp as HH:mm:ss text."""
-    return F.date_format(c, "HH:mm:ss")
+    """Time of day of a wall-clock timestamp as HH:mm:ss text.
+
+    Taken from the timestamp's own text, not through ``date_format``, which would pass
+    through the session zone and shift times that fall in a daylight-saving gap.
+    """
+    return F.substring(c.cast("string"), 12, 8)
 
 
 def day_text(c: Column) -> Column:
-    """Date of a timestamp as yyyy-MM-dd text."""
-    return F.date_format(c, "yyyy-MM-dd")
+    """Date of a wall-clock timestamp as yyyy-MM-dd text, independent of the session zone."""
+    return c.cast("date").cast("string")
 
 
 def epoch_day(c: Column) -> Column:

@@ -26,11 +26,19 @@ def insert_absent(batch: DataFrame, history: DataFrame, keys: Sequence[str],
     """Rows of ``batch`` whose key ``history`` does not hold (a left anti join).
 
     With ``null_safe`` a NULL key matches a stored NULL key, so loading the same batch
-    twice adds nothing; otherwise SQL semantics apply and NULL keys never match. Only
-    the key columns of the history are read.
+    twice adds nothing; otherwise SQL semantics apply and NULL keys never match.
+
+    Only the key columns of the history are read, and they are first reduced to the
+    keys the batch holds with a semi join. A daily batch is small next to the history,
+    so Spark broadcasts its keys (by its size check) and the history is filtered where
+    it is scanned, without being shuffled; only matching keys meet the anti join.
     """
     hist = history.select(*keys)
-    return batch.join(hist, key_condition(batch, hist, keys, null_safe), "left_anti")
+    probe = batch.select(*[F.col(k).alias(f"__probe_{i}") for i, k in enumerate(keys)])
+    on_probe = [hist[k].eqNullSafe(probe[f"__probe_{i}"]) if null_safe else hist[k] == probe[f"__probe_{i}"]
+                for i, k in enumerate(keys)]
+    hits = hist.join(probe, reduce(lambda a, b: a & b, on_probe), "left_semi")
+    return batch.join(hits, key_condition(batch, hits, keys, null_safe), "left_anti")
 
 
 def lookup_with_default(df: DataFrame, lookup: DataFrame, on: str, values: Sequence[str],

@@ -7,24 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# approx_count_distinct's relative standard deviation. 1% keeps the error of a single
-# estimate within about 3% with overwhelming probability, inside a 5% tolerance.
-APPROX_RSD = 0.01
+# log2 of the HLL sketch's register count: 2^14 registers give a relative standard error
+# near 0.8%, so a 5% tolerance is more than six standard errors away.
+SKETCH_LG_K = 14
 
 
 def profile(df: DataFrame, columns: Sequence[str], approx: bool = False) -> DataFrame:
     """One row per column: ``column``, ``n_rows``, ``n_null`` and distinct non-NULL values.
 
-    The distinct count is exact (``n_distinct``, bigint) or a HyperLogLog++ estimate
+    The distinct count is exact (``n_distinct``, bigint) or an HLL sketch estimate
     (``n_distinct_approx``, double). One aggregation computes every column; exact
     distinct counts expand rows once per column inside Spark's distinct aggregation,
-    while the approximate form is a fixed-size sketch per column and needs no expansion.
+    while the approximate form keeps one fixed-size, mergeable sketch per column and
+    needs no expansion and no shuffle of values.
     """
     aggs = [F.count(F.lit(1)).alias("__n")]
     for i, c in enumerate(columns):
         aggs.append(F.count(F.col(c)).alias(f"__nn{i}"))
         if approx:
-            aggs.append(F.approx_count_distinct(F.col(c), APPROX_RSD).alias(f"__nd{i}"))
+            sketch = F.hll_sketch_agg(F.col(c).cast("string"), SKETCH_LG_K)
+            aggs.append(F.hll_sketch_estimate(sketch).alias(f"__nd{i}"))
         else:
             aggs.append(F.count_distinct(F.col(c)).alias(f"__nd{i}"))
     one = df.agg(*aggs)

@@ -20,7 +20,14 @@ from tripmart.sources.forecasts import flatten_forecast
 from tripmart.sources.landed import FORECAST_RESPONSES, OFFER_RESPONSES, triage
 from tripmart.sources.offers import flatten_offers
 from tripmart.sources.rates import CURRENCY_ALIASES, rate_snapshot_scan
-from tripmart.sources.store import append_table, overwrite_partitions, read_stored, seed_table
+from tripmart.sources.store import (
+    append_table,
+    drop_materialized,
+    materialize,
+    overwrite_partitions,
+    read_stored,
+    seed_table,
+)
 
 FLIGHT_KEY = ("flight_iata", "departure_sched_time")
 FARE_KEY = ("flight_iata", "departure_sched_time", "cabin")
@@ -41,6 +48,47 @@ RATE_PARTITION = "exchange_date"
 WEATHER_PARTITION = "weather_date"
 
 
+# A batch touching more partitions than this is matched against the stored table with
+# a semi join instead of a list of partition values.
+MAX_LISTED_PARTITIONS = 10_000
+
+
+def near_batch(history: DataFrame, batch: DataFrame, col: str) -> DataFrame:
+    """The history rows whose ``col`` lies within the batch's range of ``col`` (NULLs kept when
+    the batch has NULLs).
+
+    Exact for equality matching on ``col``: a stored row outside the range cannot equal
+    any batch value. The range is two scalars read from the batch, and as a pushed
+    filter it lets Parquet statistics skip every file of other days.
+    """
+    stats = batch.agg(F.min(col).alias("lo"), F.max(col).alias("hi"),
+                      F.count(F.when(F.col(col).isNull(), 1)).alias("nulls")).first()
+    in_range = (F.col(col) >= _literal_like(stats.lo, batch, col)) & (F.col(col) <= _literal_like(stats.hi, batch, col)) \
+        if stats.lo is not None else F.lit(False)
+    keep = in_range | F.col(col).isNull() if stats.nulls else in_range
+    return history.where(keep)
+
+
+def _literal_like(value, df: DataFrame, col: str) -> F.Column:
+    """A literal of ``col``'s type; wall-clock timestamps go through their text, never a zone."""
+    dtype = df.schema[col].dataType
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.lit(value.isoformat(sep=" ")).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
+def touched_partitions(stored: DataFrame, batch: DataFrame, partition: str) -> DataFrame:
+    """The stored rows in partitions that ``batch`` touches, read by partition pruning.
+
+    The partition values of a batch are few (its dates), so they are listed and become
+    a static partition filter; beyond ``MAX_LISTED_PARTITIONS`` a semi join is used.
+    """
+    values = [r[0] for r in batch.select(partition).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()]
+    if len(values) <= MAX_LISTED_PARTITIONS:
+        return stored.where(F.col(partition).isin(values)) if values else stored.limit(0)
+    return stored.join(batch.select(partition).distinct(), partition, "left_semi")
+
+
 # ---------------------------------------------------------------- flights
 
 def flight_batch(flights: DataFrame) -> DataFrame:
@@ -66,9 +114,11 @@ def ingest_flights(pages: DataFrame, history_path: str, failed_path: str | None
     walked = walk_pages(pages)
     if failed_path is not None:
         append_table(walked.where(F.col("state") == "failed").drop("data"), failed_path)
-    history = read_stored(spark, history_path, FLIGHT_INFO)
-    delta = flight_delta(flatten_walk(walked), history).select(*FLIGHT_INFO_COLUMNS)
+    batch, batch_path = materialize(flight_batch(flatten_walk(walked)), history_path)
+    history = near_batch(read_stored(spark, history_path, FLIGHT_INFO), batch, "departure_sched_time")
+    delta = insert_absent(batch, history, FLIGHT_KEY, null_safe=True).select(*FLIGHT_INFO_COLUMNS)
     append_table(delta, history_path, [FLIGHT_PARTITION])
+    drop_materialized(spark, batch_path)
 
 
 # ---------------------------------------------------------------- fares
@@ -94,8 +144,11 @@ def ingest_fares(responses: DataFrame, history_path: str, failed_path: str | Non
     if failed_path is not None:
         set_aside = triage(responses, OFFER_RESPONSES).where(F.col("state") != "ok").drop("body")
         append_table(set_aside, failed_path)
-    history = read_stored(spark, history_path, FLIGHT_PRICE)
-    append_table(fare_delta(flatten_offers(responses), history), history_path, [FLIGHT_PARTITION])
+    batch, batch_path = materialize(fare_batch(flatten_offers(responses)), history_path)
+    history = near_batch(read_stored(spark, history_path, FLIGHT_PRICE), batch, "departure_sched_time")
+    delta = insert_absent(batch, history, FARE_KEY, null_safe=True).select(*FLIGHT_PRICE_COLUMNS)
+    append_table(delta, history_path, [FLIGHT_PARTITION])
+    drop_materialized(spark, batch_path)
 
 
 # ---------------------------------------------------------------- upserts
@@ -139,15 +192,15 @@ def upsert_latest(new_rows: DataFrame, path: str, stored_schema: T.StructType, k
                   order: list[F.Column], partition: str) -> None:
     """Folds ``new_rows`` into the table at ``path``, keeping the newest version per key.
 
-    Only the partitions the batch touches are read (the semi join on the partition
-    column prunes the others) and rewritten; every other partition stays as it is.
+    The batch is written first; then only the partitions it touches are read (by
+    partition pruning) and rewritten, and every other partition stays as it is.
     """
     spark = new_rows.sparkSession
-    new_rows = new_rows.select(*stored_schema.fieldNames())
-    touched = new_rows.select(partition).distinct()
-    stored = read_stored(spark, path, stored_schema).join(touched, partition, "left_semi")
+    new_rows, batch_path = materialize(new_rows.select(*stored_schema.fieldNames()), path)
+    stored = touched_partitions(read_stored(spark, path, stored_schema), new_rows, partition)
     merged = first_per_key(stored.unionByName(new_rows), list(keys), order)
     overwrite_partitions(merged.select(*stored_schema.fieldNames()), path, [partition])
+    drop_materialized(spark, batch_path)
 
 
 # ---------------------------------------------------------------- rates

@@ -33,7 +33,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     Only the flight fields the jobs use are materialised from each page.
     """
     j = F.from_json(F.col("body"), FLIGHT_PAGE_PAYLOAD, JSON_OPTIONS)
-    parsed = pages.select("run_ts", "offset", "response_id", "status", "fetched_at", j.alias("j"))
+    # Every attempt belongs to a run; stating it lets both branches of the walk share one
+    # parse and one shuffle of the pages.
+    attempts = pages.where(F.col("run_ts").isNotNull() & F.col("offset").isNotNull())
+    parsed = attempts.select("run_ts", "offset", "response_id", "status", "fetched_at", j.alias("j"))
     usable = ((F.col("status") == 200) & F.col("j.data").isNotNull() & F.col(f"j.{CORRUPT}").isNull())
     return parsed.select("run_ts", "offset", "response_id", "status", "fetched_at",
                          F.coalesce(usable, F.lit(False)).alias("usable"), F.col("j.data").alias("data"))

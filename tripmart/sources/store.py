@@ -133,6 +133,25 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     _remove_own(spark, staging)
 
 
+def materialize(df: DataFrame, near: str) -> tuple[DataFrame, str]:
+    """Writes ``df`` to a fresh folder beside ``near`` and returns it read back, with the folder.
+
+    Used for a load's batch: it is computed once, later steps read it instead of
+    recomputing it, its lineage is cut, and its size is known from its files, which is
+    what Spark's broadcast decision checks. Drop it with ``drop_materialized``.
+    """
+    path = f"{near.rstrip('/')}.batch-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def drop_materialized(spark: SparkSession, path: str) -> None:
+    """Removes a folder written by ``materialize`` in the same run."""
+    if ".batch-" not in path.rsplit("/", 1)[-1]:
+        raise ValueError(f"not a batch folder: {path}")
+    _remove_own(spark, path)
+
+
 def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replaces the table at ``path`` with ``df`` and returns the stored rows, typed as ``df``."""
     replace_table(df, path, partition_by)
