@@ -8,7 +8,7 @@ from tripmart.jobs import DEFAULT_AS_OF, run_store, table
 from tripmart.plans import loads, marts, reports, workflows
 from tripmart.schemas import FLIGHT_INFO
 from tripmart.sources import flights as feed
-from tripmart.sources.store import create_if_absent, read_stored, seed_table, write_and_read
+from tripmart.sources.store import read_stored, seed_table, write_and_read
 
 
 def page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,16 +106,16 @@ def destination_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the city coordinates mart if absent and returns the stored rows."""
-    coords = marts.city_coordinates(table(spark, data_dir, "lat_lon_info"), table(spark, data_dir, "country_city_code"))
     path = run_store(spark, "city_coordinates").path("analytics/lat_lon_info")
-    create_if_absent(coords, path)
-    return read_stored(spark, path, coords.schema)
+    return workflows.publish_city_coordinates(table(spark, data_dir, "lat_lon_info"),
+                                              table(spark, data_dir, "country_city_code"), path)
 
 
 def city_coordinates_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds the city coordinates mart from the current dimension and locations."""
-    coords = marts.city_coordinates(table(spark, data_dir, "lat_lon_info"), table(spark, data_dir, "country_city_code"))
-    return write_and_read(coords, run_store(spark, "city_coordinates_refresh").path("analytics/lat_lon_info"))
+    path = run_store(spark, "city_coordinates_refresh").path("analytics/lat_lon_info")
+    return workflows.publish_city_coordinates(table(spark, data_dir, "lat_lon_info"),
+                                              table(spark, data_dir, "country_city_code"), path, refresh=True)
 
 
 def flight_routes(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
