@@ -5,10 +5,26 @@ from tripmart.operators.conform import Rule, null_columns, split_by_contract, vi
 from tripmart.operators.dedup import distinct_with_copies, first_n_per_key, first_per_key
 from tripmart.operators.joins import attach_scalar, insert_absent, key_condition, lookup_with_default
 from tripmart.operators.profile import profile
+from tripmart.operators.relational import (
+    coerce,
+    delete_where,
+    distinct_values,
+    fill_defaults,
+    latest_snapshot,
+    project,
+    require_keys,
+)
 
 __all__ = [
     "Rule",
     "attach_scalar",
+    "coerce",
+    "delete_where",
+    "distinct_values",
+    "fill_defaults",
+    "latest_snapshot",
+    "project",
+    "require_keys",
     "distinct_with_copies",
     "expand_aliases",
     "first_n_per_key",
