@@ -80,7 +80,8 @@ def location_gaps(dim: DataFrame, locations: DataFrame) -> DataFrame:
     """Findings that reconcile the dimension with the coordinates.
 
     'no_weather_city': a code with a NULL weather city; 'no_location': a code whose
-    (country_code, weather_city) has no location; 'no_dimension': a location no code
+    (country_code, weather_city) matches no location, NULL matching nothing (so a code
+    without a weather city is reported under both); 'no_dimension': a location no code
     uses. Repeated source rows give one finding.
     """
     d = dim.select("country_code", "city_code", "weather_city")
@@ -88,9 +89,8 @@ def location_gaps(dim: DataFrame, locations: DataFrame) -> DataFrame:
     no_city = d.where(F.col("weather_city").isNull()).select(
         F.lit("no_weather_city").alias("kind"), F.col("country_code").alias("country"),
         F.col("weather_city").alias("city"), "city_code")
-    named = d.where(F.col("weather_city").isNotNull())
-    no_loc = named.join(loc, (named["country_code"] == loc["__lc"]) & (named["weather_city"] == loc["__lcity"]),
-                        "left_anti").select(
+    no_loc = d.join(loc, (d["country_code"] == loc["__lc"]) & (d["weather_city"] == loc["__lcity"]),
+                    "left_anti").select(
         F.lit("no_location").alias("kind"), F.col("country_code").alias("country"),
         F.col("weather_city").alias("city"), "city_code")
     no_dim = loc.join(d, (loc["__lc"] == d["country_code"]) & (loc["__lcity"] == d["weather_city"]),

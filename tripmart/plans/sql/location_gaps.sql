@@ -3,8 +3,7 @@ FROM country_city_code WHERE weather_city IS NULL
 UNION
 SELECT DISTINCT 'no_location', d.country_code, d.weather_city, d.city_code
 FROM country_city_code d
-WHERE d.weather_city IS NOT NULL
-  AND NOT EXISTS (SELECT 1 FROM lat_lon_info l WHERE l.country = d.country_code AND l.city = d.weather_city)
+WHERE NOT EXISTS (SELECT 1 FROM lat_lon_info l WHERE l.country = d.country_code AND l.city = d.weather_city)
 UNION
 SELECT DISTINCT 'no_dimension', l.country, l.city, CAST(NULL AS VARCHAR)
 FROM lat_lon_info l
