@@ -57,3 +57,8 @@ def fare_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     staging.stage_fares(batch, path)
     return staging.read_staged_fares(spark, path)
 
+
+
+def fare_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare keys stored with more than one price."""
+    return reports.fare_conflicts(table(spark, data_dir, "flight_price"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.jobs import run_store, table
-from tripmart.plans import loads, marts, workflows
+from tripmart.plans import loads, marts, reports, workflows
 from tripmart.schemas import EXCHANGE_RATE
 from tripmart.sources.rates import rate_snapshot_scan as scan_snapshots
 from tripmart.sources.store import read_stored, write_and_read
@@ -64,3 +64,8 @@ def rates_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _seeded_rate_store(spark, data_dir, "rates_daily_refresh")
     return workflows.rates_daily_refresh(spark, store, table(spark, data_dir, "rate_responses"),
                                          table(spark, data_dir, "country_city_code"))
+
+
+def rate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates stored in more than one version per country and load date."""
+    return reports.rate_revisions(table(spark, data_dir, "exchange_rate"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.jobs import DEFAULT_AS_OF, run_store, table
-from tripmart.plans import loads, marts, workflows
+from tripmart.plans import loads, marts, reports, workflows
 from tripmart.schemas import WEATHER
 from tripmart.sources import forecasts
 from tripmart.sources.store import overwrite_partitions, read_stored
@@ -67,3 +67,8 @@ def weather_daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     store = _seeded_weather_store(spark, data_dir, "weather_daily_refresh")
     return workflows.weather_daily_refresh(spark, store, table(spark, data_dir, "forecast_responses"),
                                            table(spark, data_dir, "country_city_code"), as_of)
+
+
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts stored in more than one version, and how far their versions lie apart."""
+    return reports.forecast_revisions(table(spark, data_dir, "weather"))

@@ -247,13 +247,76 @@ __all__ = [
     "cheapest_fare_by_destination",
     "destination_flight_counts",
     "dimension_duplicates",
+    "fare_conflicts",
     "fare_per_key",
     "fare_request_coverage",
     "flight_changes",
     "flight_history_distinct",
     "flight_profile",
+    "forecast_revisions",
     "location_gaps",
+    "rate_revisions",
     "refetch_list",
     "response_triage",
     "unknown_destinations",
 ]
+
+
+# ---------------------------------------------------------------- version reports
+
+
+def fare_conflicts(fares: DataFrame) -> DataFrame:
+    """Fare keys (flight, departure, cabin; a NULL cabin is a value) stored with more than one price.
+
+    n_rows counts the key's rows, n_prices its distinct non-NULL prices and n_null_prices
+    its rows without a price; min_price and max_price bound the stored prices.
+    """
+    per_price = fares.groupBy("flight_iata", "departure_sched_time", "cabin", "price").agg(
+        F.count(F.lit(1)).alias("__n"))
+    per_key = per_price.groupBy("flight_iata", "departure_sched_time", "cabin").agg(
+        F.sum("__n").cast("bigint").alias("n_rows"),
+        F.count("price").alias("n_prices"),
+        F.coalesce(F.sum(F.when(F.col("price").isNull(), F.col("__n"))), F.lit(0)).cast("bigint").alias("n_null_prices"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+    return per_key.where(F.col("n_prices") > 1)
+
+
+def forecast_revisions(weather: DataFrame) -> DataFrame:
+    """Forecast keys (weather_date, country, city) stored in more than one version.
+
+    n_versions counts stored rows, n_forecasts the distinct (condition, max, min, rain)
+    forecasts among them; first_created and last_created bound the load times, and
+    max_temp_spread is how far the stored maximum temperatures lie apart.
+    """
+    forecast = ["weather_condition", "max_temp", "min_temp", "rain_amount"]
+    per_forecast = weather.groupBy("weather_date", "country", "city", *forecast).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("created_date").alias("__first"), F.max("created_date").alias("__last"))
+    per_key = per_forecast.groupBy("weather_date", "country", "city").agg(
+        F.sum("__n").cast("bigint").alias("n_versions"),
+        F.count(F.lit(1)).alias("n_forecasts"),
+        F.min("__first").alias("first_created"),
+        F.max("__last").alias("last_created"),
+        (F.max("max_temp") - F.min("max_temp")).alias("max_temp_spread"),
+    )
+    return per_key.where(F.col("n_versions") > 1)
+
+
+def rate_revisions(rates: DataFrame) -> DataFrame:
+    """Rate keys (exchange_date, country) stored in more than one version.
+
+    n_versions counts stored rows, n_rates the distinct rates; min_rate and max_rate
+    bound them, first_created and last_created bound the load times.
+    """
+    per_rate = rates.groupBy("exchange_date", "country", "exchange_rate").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("created_date").alias("__first"), F.max("created_date").alias("__last"))
+    per_key = per_rate.groupBy("exchange_date", "country").agg(
+        F.sum("__n").cast("bigint").alias("n_versions"),
+        F.count("exchange_rate").alias("n_rates"),
+        F.min("exchange_rate").alias("min_rate"),
+        F.max("exchange_rate").alias("max_rate"),
+        F.min("__first").alias("first_created"),
+        F.max("__last").alias("last_created"),
+    )
+    return per_key.where(F.col("n_versions") > 1)
