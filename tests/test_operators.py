@@ -244,3 +244,16 @@ def test_tolerant_load_reasons(spark, store):
     got = sorted((r.line, r.ok, r.reason, r.a) for r in out.collect())
     assert got == sorted([("x,2024-02-15 10:00:00", True, None, "x"), ('"y,z",2024-02-15T10:00:00', True, None, "y,z"),
                           ("w,never", False, "type", None), ("only", False, "fields", None), ("v,", True, None, "v")])
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_skew_safe_lookup_equals_the_plain_join(spark, how):
+    from tripmart.operators.joins import hot_keys, skew_safe_lookup
+    # One key holding most rows, a NULL key and a key the lookup lacks.
+    facts = spark.createDataFrame([("hot", i) for i in range(500)] + [("cold", 1), (None, 2), ("absent", 3)],
+                                  "k string, v int")
+    lookup = spark.createDataFrame([("hot", 10.0), ("cold", 20.0), (None, 30.0)], "lk string, price double")
+    assert [r.k for r in hot_keys(facts, ["k"], max_keys=10, min_rows=0).collect()] == ["hot"]
+    salted = skew_safe_lookup(facts, lookup, ["k"], ["lk"], how, salts=7, max_keys=10, min_rows=0)
+    plain = facts.join(lookup, facts["k"] == lookup["lk"], how)
+    assert _rows(salted.select("k", "v", "lk", "price")) == _rows(plain.select("k", "v", "lk", "price"))
