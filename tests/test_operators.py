@@ -150,7 +150,7 @@ def _rates(values, run, fetched, rid):
 
 def test_rate_upsert_late_older_version_loses_and_rerun_changes_nothing(spark, store):
     path = store.path("exchange_rate")
-    loads.seed_upsert_table(spark.createDataFrame([], EXCHANGE_RATE), path, "rates")
+    loads.seed_rate_history(spark.createDataFrame([], EXCHANGE_RATE), path)
     newer = spark.createDataFrame([_rates([("미국", "1,300.00")], RUN, RUN, 2)], RATE_RESPONSES)
     # The day's run fetched again three days later, with another value: same version, later fetch.
     refetch = spark.createDataFrame([_rates([("미국", "1,250.00")], RUN, RUN + dt.timedelta(days=3), 3)],
@@ -186,7 +186,7 @@ def test_stream_restart_resumes_and_equals_batch(spark, store):
 
 def test_rate_stream_any_arrival_order(spark, store):
     landing, hist = store.path("landing"), store.path("exchange_rate")
-    loads.seed_upsert_table(spark.createDataFrame([], EXCHANGE_RATE), hist, "rates")
+    loads.seed_rate_history(spark.createDataFrame([], EXCHANGE_RATE), hist)
     late = [_rates([("미국", "1,100.00")], RUN - dt.timedelta(minutes=30), RUN + dt.timedelta(days=5), 9)]
     now = [_rates([("미국", "1,300.00")], RUN, RUN, 1)]
     spark.createDataFrame(now, RATE_RESPONSES).coalesce(1).write.parquet(f"{landing}/a")
@@ -257,3 +257,18 @@ def test_skew_safe_lookup_equals_the_plain_join(spark, how):
     salted = skew_safe_lookup(facts, lookup, ["k"], ["lk"], how, salts=7, max_keys=10, min_rows=0)
     plain = facts.join(lookup, facts["k"] == lookup["lk"], how)
     assert _rows(salted.select("k", "v", "lk", "price")) == _rows(plain.select("k", "v", "lk", "price"))
+
+
+def test_business_day_is_the_seoul_date_of_a_utc_time(spark):
+    from tripmart.functions import business_day
+    df = spark.createDataFrame([("2024-02-14 15:30:00",), ("2024-02-14 14:59:59",)], "t string")
+    got = [r[0] for r in df.select(business_day(F.col("t").cast("timestamp_ntz"))).collect()]
+    assert got == [dt.date(2024, 2, 15), dt.date(2024, 2, 14)]
+
+
+def test_split_by_contract_adds_up_to_the_input(spark):
+    from tripmart.operators import split_by_contract
+    df = spark.createDataFrame([("KR", 1.0), ("KRX", 2.0), (None, None)], "country string, v double")
+    good, bad = split_by_contract(df, [Rule("country", 2), Rule("v")])
+    assert good.count() == 1 and bad.count() == 2 and good.count() + bad.count() == df.count()
+    assert sorted(r.violations for r in bad.collect()) == [["country:length"], ["country:null", "v:null"]]

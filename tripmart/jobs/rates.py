@@ -30,7 +30,7 @@ def rate_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seeded_rate_store(spark: SparkSession, data_dir: str, job: str):
     store = run_store(spark, job)
-    loads.seed_upsert_table(table(spark, data_dir, "exchange_rate"), store.path("raw/exchange_rate"), "rates")
+    loads.seed_rate_history(table(spark, data_dir, "exchange_rate"), store.path("raw/exchange_rate"))
     return store
 
 

@@ -30,7 +30,7 @@ def weather_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seeded_weather_store(spark: SparkSession, data_dir: str, job: str):
     store = run_store(spark, job)
-    loads.seed_upsert_table(table(spark, data_dir, "weather"), store.path("raw/weather"), "weather")
+    loads.seed_weather_history(table(spark, data_dir, "weather"), store.path("raw/weather"))
     return store
 
 

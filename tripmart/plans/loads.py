@@ -178,14 +178,16 @@ def _with_empty_meta(df: DataFrame) -> DataFrame:
     return df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in LOAD_META.fields])
 
 
-def seed_upsert_table(history: DataFrame, path: str, kind: str) -> None:
-    """Stores an existing history as an upsert table: one row per key, newest version."""
-    if kind == "rates":
-        rows = first_per_key(_with_empty_meta(history), list(RATE_KEY), rate_version_order())
-        seed_table(rows.select(*EXCHANGE_RATE_STORED.fieldNames()), path, [RATE_PARTITION])
-    else:
-        rows = first_per_key(_with_empty_meta(history), list(WEATHER_KEY), weather_version_order())
-        seed_table(rows.select(*WEATHER_STORED.fieldNames()), path, [WEATHER_PARTITION])
+def seed_rate_history(history: DataFrame, path: str) -> None:
+    """Stores an existing rate history as an upsert table: one row per key, its newest version."""
+    rows = first_per_key(_with_empty_meta(history), list(RATE_KEY), rate_version_order())
+    seed_table(rows.select(*EXCHANGE_RATE_STORED.fieldNames()), path, [RATE_PARTITION])
+
+
+def seed_weather_history(history: DataFrame, path: str) -> None:
+    """Stores an existing weather history as an upsert table: one row per key, its newest version."""
+    rows = first_per_key(_with_empty_meta(history), list(WEATHER_KEY), weather_version_order())
+    seed_table(rows.select(*WEATHER_STORED.fieldNames()), path, [WEATHER_PARTITION])
 
 
 def upsert_latest(new_rows: DataFrame, path: str, stored_schema: T.StructType, keys: tuple[str, ...],

@@ -28,7 +28,7 @@ Fold = Callable[[DataFrame, int], None]
 
 
 def run_stream(spark: SparkSession, landing_path: str, schema: T.StructType, fold: Fold, checkpoint: str,
-               max_files_per_trigger: int = 1) -> StreamingQuery:
+               max_files_per_trigger: int = 64) -> StreamingQuery:
     """Folds every file landed so far into the store, one micro-batch per ``max_files_per_trigger`` files.
 
     Files are taken in the order they landed (modification time), from the folder and
@@ -50,7 +50,7 @@ def _touched_runs(batch: DataFrame, landing_path: str, schema: T.StructType) ->
 
 
 def stream_flight_ingest(spark: SparkSession, landing_path: str, history_path: str, checkpoint: str,
-                         failed_path: str | None = None, max_files_per_trigger: int = 1) -> StreamingQuery:
+                         failed_path: str | None = None, max_files_per_trigger: int = 64) -> StreamingQuery:
     """Appends unseen flights from newly landed feed pages to the flight history."""
     def fold(batch: DataFrame, epoch_id: int) -> None:
         loads.ingest_flights(_touched_runs(batch, landing_path, FLIGHT_PAGES), history_path, failed_path)
@@ -58,7 +58,7 @@ def stream_flight_ingest(spark: SparkSession, landing_path: str, history_path: s
 
 
 def stream_fare_ingest(spark: SparkSession, landing_path: str, history_path: str, checkpoint: str,
-                       failed_path: str | None = None, max_files_per_trigger: int = 1) -> StreamingQuery:
+                       failed_path: str | None = None, max_files_per_trigger: int = 64) -> StreamingQuery:
     """Inserts fares whose key is new from newly landed fare searches; stored prices never change."""
     def fold(batch: DataFrame, epoch_id: int) -> None:
         loads.ingest_fares(_touched_runs(batch, landing_path, OFFER_RESPONSES), history_path, failed_path)
@@ -66,7 +66,7 @@ def stream_fare_ingest(spark: SparkSession, landing_path: str, history_path: str
 
 
 def stream_rate_upsert(spark: SparkSession, landing_path: str, history_path: str, checkpoint: str,
-                       rejects_path: str | None = None, max_files_per_trigger: int = 1) -> StreamingQuery:
+                       rejects_path: str | None = None, max_files_per_trigger: int = 64) -> StreamingQuery:
     """Upserts newly landed rate snapshots; a late, older version never wins."""
     def fold(batch: DataFrame, epoch_id: int) -> None:
         loads.ingest_rates(batch, history_path, rejects_path)
@@ -74,7 +74,7 @@ def stream_rate_upsert(spark: SparkSession, landing_path: str, history_path: str
 
 
 def stream_weather_upsert(spark: SparkSession, landing_path: str, history_path: str, checkpoint: str,
-                          rejects_path: str | None = None, max_files_per_trigger: int = 1) -> StreamingQuery:
+                          rejects_path: str | None = None, max_files_per_trigger: int = 64) -> StreamingQuery:
     """Upserts newly landed forecasts; a late, older forecast never wins."""
     def fold(batch: DataFrame, epoch_id: int) -> None:
         loads.ingest_weather(batch, history_path, rejects_path)
