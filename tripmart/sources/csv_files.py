@@ -124,7 +124,8 @@ def write_dated_csv(df: DataFrame, path: str, date_col: str) -> None:
     Writing a date again replaces that date's folder only (dynamic partition
     overwrite); other dates stay.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col)
+    (df.hint("rebalance", date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(date_col)
      .option("header", "true").options(**CSV_OPTIONS).csv(path))
 
 

@@ -85,6 +85,17 @@ class Warehouse:
         return read_stored(self.spark, self.path(table), schema)
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` rebalanced by its partition columns before a partitioned write.
+
+    Without it, every task writes one file per partition value it holds, so a table
+    written by thousands of tasks gets thousands of small files per date. The rebalance
+    hint lets adaptive execution give each partition value files of the advisory size,
+    and split a value that holds too much into several tasks.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a stored table with its declared schema, columns in declared order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -92,17 +103,17 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 def seed_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Writes the first version of a table; fails if the table already exists."""
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    clustered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Appends rows to a table (creating it when absent)."""
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    clustered(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Rewrites only the partitions present in ``df``; other partitions stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -110,7 +121,7 @@ def create_if_absent(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     """Writes ``df`` only when no table exists at ``path``; returns whether it wrote."""
     if path_exists(df.sparkSession, path):
         return False
-    df.write.mode("ignore").partitionBy(*partition_by).parquet(path)
+    clustered(df, partition_by).write.mode("ignore").partitionBy(*partition_by).parquet(path)
     return True
 
 
@@ -124,10 +135,10 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """
     spark = df.sparkSession
     if not path_exists(spark, path):
-        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        clustered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(staging)
+    clustered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(staging)
     staged = spark.read.schema(df.schema).parquet(staging).select(*df.columns)
     staged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     _remove_own(spark, staging)
