@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,9 +45,15 @@ def run_stream(spark: SparkSession, landing_path: str, schema: T.StructType, fol
 
 
 def _touched_runs(batch: DataFrame, landing_path: str, schema: T.StructType) -> DataFrame:
-    """All landed rows of the runs present in ``batch`` (a fresh listing of the folder)."""
+    """All landed rows of the runs present in ``batch`` (a fresh listing of the folder).
+
+    A micro-batch holds a handful of runs, so their run_ts values are listed and pushed
+    to the scan as a filter: Parquet statistics skip the files of other runs.
+    """
     landed = batch.sparkSession.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing_path)
-    return landed.join(batch.select("run_ts").distinct(), "run_ts", "left_semi")
+    runs = [r.run_ts.isoformat(sep=" ") for r in batch.select("run_ts").distinct().collect()]
+    return landed.where(F.col("run_ts").isin([F.lit(t).cast("timestamp_ntz") for t in runs])) if runs \
+        else landed.limit(0)
 
 
 def stream_flight_ingest(spark: SparkSession, landing_path: str, history_path: str, checkpoint: str,
