@@ -96,12 +96,14 @@ def test_violations_in_rule_order(spark):
 # ---------------------------------------------------------------- the page walk
 
 def _page(flights, total=None):
+    # A made-up feed page listing the given flight codes.
     data = [{"flight": {"iata": f}, "departure": {"airport": "Seoul (Incheon)", "scheduled": "2024-02-15T10:00:00+09:00"},
              "arrival": {"iata": "NRT", "airport": "Narita", "scheduled": "2024-02-15T12:00:00+00:00"}} for f in flights]
     return json.dumps({"pagination": {"total": total}, "data": data})
 
 
 def test_page_walk_retries_end_and_pages_past_the_end(spark):
+    # Made-up attempts: a failure and its retry, a rate limit, a re-landing, a page past the end.
     def t(s):
         return RUN + dt.timedelta(seconds=s)
     full = _page([f"AA{i}" for i in range(100)])
@@ -145,6 +147,7 @@ def test_flight_load_twice_adds_nothing(spark, store):
 
 
 def _rates(values, run, fetched, rid):
+    # A made-up rate snapshot response.
     return (rid, 200, json.dumps([{"cur_nm": f"{c} 달러", "deal_bas_r": v} for c, v in values]), run, fetched)
 
 
@@ -211,6 +214,7 @@ def _write_text(spark, path, lines):
 
 
 def test_strict_dimension_load_keeps_values_and_fails_whole_on_a_bad_line(spark, store):
+    # Made-up dimension lines with padding, a quoted comma, an apostrophe and a short line.
     header = "country_code,city_name,city_code,country_name,unused,weather_city,country_kor"
     good = [header, 'KR,Incheon,ICN,South Korea,x,Incheon,한국',
             'FR," Saint-Étienne, Loire ",EBU,France,x,,"프랑스"', "IE,Dún Laoghaire,DLG,Ireland,x,O'Brien,아일랜드"]
@@ -225,6 +229,7 @@ def test_strict_dimension_load_keeps_values_and_fails_whole_on_a_bad_line(spark,
 
 
 def test_location_load_fails_on_a_non_numeric_coordinate(spark, store):
+    # Made-up location lines, one with a coordinate that is not a number.
     lines = ["country,city,lat,lon", "KR,Incheon,37.46,126.44", "TH,Bangkok,13.75,", "SG,Singapore,north,103.8"]
     with pytest.raises(CsvFormatError):
         load_locations(spark, _file(spark, store, "loc", lines), store.path("lat_lon_info"))
@@ -239,6 +244,7 @@ def _file(spark, store, name, lines):
 
 
 def test_tolerant_load_reasons(spark, store):
+    # Made-up staged lines: good, quoted comma, bad time, short line, repeated header, empty time.
     lines = ["a,t", "x,2024-02-15 10:00:00", '"y,z",2024-02-15T10:00:00', "w,never", "only", "a,t", "v,"]
     out = read_csv_tolerant(spark, _file(spark, store, "tol", lines), [("a", None), ("t", wall_clock_text)])
     got = sorted((r.line, r.ok, r.reason, r.a) for r in out.collect())
