@@ -27,22 +27,42 @@ from pyspark.sql import types as T
 WAREHOUSE_CONF = "spark.tripmart.warehouse"
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    sc = _context(spark)
+    if sc is None:
+        return None, None
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
     fs, p = _hadoop_fs(spark, path)
-    return bool(fs.exists(p))
+    if fs is not None:
+        return bool(fs.exists(p))
+    try:
+        spark.read.format("binaryFile").load(path).limit(1).collect()
+        return True
+    except Exception:
+        return False
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
-    """Deletes a folder this module created earlier in the same call (staging only)."""
+    """Deletes a folder this module created earlier in the same call (staging only).
+
+    Without file-system access (a remote session) the folder is left in place.
+    """
     fs, p = _hadoop_fs(spark, path)
-    fs.delete(p, True)
+    if fs is not None:
+        fs.delete(p, True)
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -50,10 +70,11 @@ def warehouse_root(spark: SparkSession) -> str:
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
-    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc is not None else None)
     if ckpt:
         return ckpt.rstrip("/") + "/tripmart"
-    if spark.sparkContext.master.startswith("local"):
+    if str(spark.conf.get("spark.master", "")).startswith("local"):
         root = tempfile.mkdtemp(prefix="tripmart-")
         spark.conf.set(WAREHOUSE_CONF, root)
         return root
