@@ -278,3 +278,25 @@ def test_split_by_contract_adds_up_to_the_input(spark):
     good, bad = split_by_contract(df, [Rule("country", 2), Rule("v")])
     assert good.count() == 1 and bad.count() == 2 and good.count() + bad.count() == df.count()
     assert sorted(r.violations for r in bad.collect()) == [["country:length"], ["country:null", "v:null"]]
+
+
+def test_stream_with_a_run_split_over_micro_batches_equals_batch(spark, store):
+    landing, hist, ckpt = store.path("landing"), store.path("flight_info"), store.path("ckpt")
+    seed_table(spark.createDataFrame([], FLIGHT_INFO), hist, ["created_date"])
+    # Made-up attempts of one run: a full page, then a failure and its retry ending the walk,
+    # then a page fetched past the end.
+    parts = [
+        [(1, 0, 200, _page([f"AA{i}" for i in range(100)]), RUN, RUN)],
+        [(2, 100, 500, "oops", RUN, RUN + dt.timedelta(seconds=1)),
+         (3, 100, 200, _page(["BB1", "BB2"]), RUN, RUN + dt.timedelta(seconds=2))],
+        [(4, 200, 200, _page(["CC1"]), RUN, RUN + dt.timedelta(seconds=3))],
+    ]
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, FLIGHT_PAGES).coalesce(1).write.parquet(f"{landing}/part-{i}")
+    stream_flight_ingest(spark, landing, hist, ckpt, max_files_per_trigger=1)
+    batch_path = store.path("batch")
+    seed_table(spark.createDataFrame([], FLIGHT_INFO), batch_path, ["created_date"])
+    loads.ingest_flights(spark.createDataFrame([r for p in parts for r in p], FLIGHT_PAGES), batch_path)
+    streamed = _rows(read_stored(spark, hist, FLIGHT_INFO))
+    assert streamed == _rows(read_stored(spark, batch_path, FLIGHT_INFO))
+    assert sum(streamed.values()) == 102
