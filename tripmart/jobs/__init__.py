@@ -13,8 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.sources.store import Warehouse
 from tripmart.sources.tables import read_table
 
-# The business day the daily jobs report on when the caller names none.
+# The business day the daily jobs report on when neither the caller nor the session
+# (``spark.tripmart.as_of``) names one.
 DEFAULT_AS_OF = "2024-02-15"
+AS_OF_CONF = "spark.tripmart.as_of"
+
+
+def business_day(spark: SparkSession, as_of: str | None) -> str:
+    """``as_of`` if given, else the session's ``spark.tripmart.as_of``, else ``DEFAULT_AS_OF``."""
+    return as_of or spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF
 
 
 def run_store(spark: SparkSession, job: str) -> Warehouse:

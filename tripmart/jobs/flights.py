@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.jobs import DEFAULT_AS_OF, run_store, table
+from tripmart.jobs import business_day, run_store, table
 from tripmart.plans import loads, marts, reports, workflows
 from tripmart.schemas import FLIGHT_INFO
 from tripmart.sources import flights as feed
@@ -84,8 +84,9 @@ def unknown_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
                                         table(spark, data_dir, "country_city_code"))
 
 
-def flight_board(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def flight_board(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Publishes the day's flight board, replacing the stored board."""
+    as_of = business_day(spark, as_of)
     board = marts.flight_board(table(spark, data_dir, "flight_info"), table(spark, data_dir, "country_city_code"),
                                as_of)
     return write_and_read(board, run_store(spark, "flight_board").path("analytics/flight_board"))
@@ -118,8 +119,9 @@ def city_coordinates_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                                               table(spark, data_dir, "country_city_code"), path, refresh=True)
 
 
-def flight_routes(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def flight_routes(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Publishes origin and destination coordinates for the day's board."""
+    as_of = business_day(spark, as_of)
     dim = table(spark, data_dir, "country_city_code")
     board = marts.flight_board(table(spark, data_dir, "flight_info"), dim, as_of)
     coords = marts.city_coordinates(table(spark, data_dir, "lat_lon_info"), dim)
@@ -133,8 +135,9 @@ def _board_and_fares(spark: SparkSession, data_dir: str, as_of: str | None):
     return board, table(spark, data_dir, "flight_price")
 
 
-def priced_flights(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def priced_flights(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Publishes the day's priced flights, the flagship mart."""
+    as_of = business_day(spark, as_of)
     board, fares = _board_and_fares(spark, data_dir, as_of)
     return write_and_read(marts.priced_flights(board, fares, as_of),
                           run_store(spark, "priced_flights").path("analytics/flight_info"))
@@ -147,8 +150,9 @@ def priced_flights_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(marts.priced_flights(board, fares), path, ["today"]).select(*marts.PRICED_COLUMNS)
 
 
-def board_fare_merge(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def board_fare_merge(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """The day's board with price and cabin filled in where a fare matches."""
+    as_of = business_day(spark, as_of)
     board, fares = _board_and_fares(spark, data_dir, as_of)
     return marts.board_fare_merge(board, fares, as_of)
 
@@ -159,8 +163,9 @@ def cheapest_fare_by_destination(spark: SparkSession, data_dir: str) -> DataFram
     return reports.cheapest_fare_by_destination(marts.priced_flights(board, fares))
 
 
-def flights_daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def flights_daily_refresh(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """The daily flights workflow over the data folder's landed responses and histories."""
+    as_of = business_day(spark, as_of)
     store = _seeded_flight_store(spark, data_dir, "flights_daily_refresh")
     seed_table(table(spark, data_dir, "flight_price"), store.path("raw/flight_price"), [loads.FLIGHT_PARTITION])
     return workflows.flights_daily_refresh(
@@ -168,9 +173,10 @@ def flights_daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAU
         table(spark, data_dir, "country_city_code"), table(spark, data_dir, "lat_lon_info"), as_of)
 
 
-def destination_overview(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+def destination_overview(spark: SparkSession, data_dir: str, as_of: str | None = None,
                          country: str | None = None, city: str | None = None) -> DataFrame:
     """Each priced flight of the day with its destination's weather, rate and coordinates."""
+    as_of = business_day(spark, as_of)
     dim = table(spark, data_dir, "country_city_code")
     board, fares = _board_and_fares(spark, data_dir, as_of)
     return marts.destination_overview(

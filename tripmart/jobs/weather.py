@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.jobs import DEFAULT_AS_OF, run_store, table
+from tripmart.jobs import business_day, run_store, table
 from tripmart.plans import loads, marts, reports, workflows
 from tripmart.schemas import WEATHER
 from tripmart.sources import forecasts
@@ -52,8 +52,9 @@ def weather_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.weather_calendar(table(spark, data_dir, "weather"), table(spark, data_dir, "country_city_code"))
 
 
-def weather_today(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def weather_today(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Publishes the day's newest forecast per city code, replacing that day of the mart."""
+    as_of = business_day(spark, as_of)
     today = marts.weather_today(table(spark, data_dir, "weather"), table(spark, data_dir, "country_city_code"),
                                 as_of)
     path = run_store(spark, "weather_today").path("analytics/weather")
@@ -62,8 +63,9 @@ def weather_today(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     return stored.where(F.col("date") == F.lit(as_of).cast("date"))
 
 
-def weather_daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def weather_daily_refresh(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """The daily weather workflow: upsert the landed forecasts, then rebuild the day's mart."""
+    as_of = business_day(spark, as_of)
     store = _seeded_weather_store(spark, data_dir, "weather_daily_refresh")
     return workflows.weather_daily_refresh(spark, store, table(spark, data_dir, "forecast_responses"),
                                            table(spark, data_dir, "country_city_code"), as_of)
