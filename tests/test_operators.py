@@ -17,7 +17,7 @@ from tripmart.plans.dimensions import load_city_dimension, load_locations
 from tripmart.schemas import EXCHANGE_RATE, FLIGHT_INFO, FLIGHT_PAGES, RATE_RESPONSES
 from tripmart.sources.csv_files import CsvFormatError, read_csv_tolerant, wall_clock_text
 from tripmart.sources.flights import flatten_flights, page_walk
-from tripmart.sources.store import Warehouse, read_stored, replace_table, seed_table
+from tripmart.sources.store import Warehouse, read_stored, replace_table
 from tripmart.streaming import stream_flight_ingest, stream_rate_upsert
 
 RUN = dt.datetime(2024, 2, 15, 1, 0)
@@ -138,11 +138,11 @@ def test_page_walk_without_end_keeps_failed_offsets(spark):
 def test_flight_load_twice_adds_nothing(spark, store):
     pages = spark.createDataFrame([(1, 0, 200, _page(["AA1", "AA1", "AA2"]), RUN, RUN)], FLIGHT_PAGES)
     path = store.path("flight_info")
-    seed_table(spark.createDataFrame([], FLIGHT_INFO), path, ["created_date"])
+    loads.seed_flight_history(spark.createDataFrame([], FLIGHT_INFO), path)
     loads.ingest_flights(pages, path)
-    once = _rows(read_stored(spark, path, FLIGHT_INFO))
+    once = _rows(loads.read_flight_history(spark, path))
     loads.ingest_flights(pages, path)
-    assert _rows(read_stored(spark, path, FLIGHT_INFO)) == once
+    assert _rows(loads.read_flight_history(spark, path)) == once
     assert sum(once.values()) == 2
 
 
@@ -170,7 +170,7 @@ def test_rate_upsert_late_older_version_loses_and_rerun_changes_nothing(spark, s
 
 def test_stream_restart_resumes_and_equals_batch(spark, store):
     landing, hist, ckpt = store.path("landing"), store.path("flight_info"), store.path("ckpt")
-    seed_table(spark.createDataFrame([], FLIGHT_INFO), hist, ["created_date"])
+    loads.seed_flight_history(spark.createDataFrame([], FLIGHT_INFO), hist)
     day2 = RUN + dt.timedelta(days=1)
     first_run = [(1, 0, 200, _page(["AA1", "AA2"]), RUN, RUN)]
     second_run = [(2, 0, 200, _page(["AA2", "AA3"]), day2, day2)]
@@ -179,11 +179,11 @@ def test_stream_restart_resumes_and_equals_batch(spark, store):
     spark.createDataFrame(second_run, FLIGHT_PAGES).coalesce(1).write.parquet(f"{landing}/b")
     stream_flight_ingest(spark, landing, hist, ckpt)
     stream_flight_ingest(spark, landing, hist, ckpt)
-    streamed = _rows(read_stored(spark, hist, FLIGHT_INFO))
+    streamed = _rows(loads.read_flight_history(spark, hist))
     batch_path = store.path("batch_flight_info")
-    seed_table(spark.createDataFrame([], FLIGHT_INFO), batch_path, ["created_date"])
+    loads.seed_flight_history(spark.createDataFrame([], FLIGHT_INFO), batch_path)
     loads.ingest_flights(spark.createDataFrame(first_run + second_run, FLIGHT_PAGES), batch_path)
-    assert streamed == _rows(read_stored(spark, batch_path, FLIGHT_INFO))
+    assert streamed == _rows(loads.read_flight_history(spark, batch_path))
     assert sum(streamed.values()) == 3
 
 
@@ -282,7 +282,7 @@ def test_split_by_contract_adds_up_to_the_input(spark):
 
 def test_stream_with_a_run_split_over_micro_batches_equals_batch(spark, store):
     landing, hist, ckpt = store.path("landing"), store.path("flight_info"), store.path("ckpt")
-    seed_table(spark.createDataFrame([], FLIGHT_INFO), hist, ["created_date"])
+    loads.seed_flight_history(spark.createDataFrame([], FLIGHT_INFO), hist)
     # Made-up attempts of one run: a full page, then a failure and its retry ending the walk,
     # then a page fetched past the end.
     parts = [
@@ -295,8 +295,8 @@ def test_stream_with_a_run_split_over_micro_batches_equals_batch(spark, store):
         spark.createDataFrame(rows, FLIGHT_PAGES).coalesce(1).write.parquet(f"{landing}/part-{i}")
     stream_flight_ingest(spark, landing, hist, ckpt, max_files_per_trigger=1)
     batch_path = store.path("batch")
-    seed_table(spark.createDataFrame([], FLIGHT_INFO), batch_path, ["created_date"])
+    loads.seed_flight_history(spark.createDataFrame([], FLIGHT_INFO), batch_path)
     loads.ingest_flights(spark.createDataFrame([r for p in parts for r in p], FLIGHT_PAGES), batch_path)
-    streamed = _rows(read_stored(spark, hist, FLIGHT_INFO))
-    assert streamed == _rows(read_stored(spark, batch_path, FLIGHT_INFO))
+    streamed = _rows(loads.read_flight_history(spark, hist))
+    assert streamed == _rows(loads.read_flight_history(spark, batch_path))
     assert sum(streamed.values()) == 102

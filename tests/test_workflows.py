@@ -10,7 +10,7 @@ from tripmart.jobs import fares, flights, rates, table, weather
 from tripmart.plans import loads, marts, staging, workflows
 from tripmart.schemas import FLIGHT_INFO, FLIGHT_PRICE
 from tripmart.sources.flights import FLIGHT_COLUMNS
-from tripmart.sources.store import Warehouse, seed_table
+from tripmart.sources.store import Warehouse
 
 
 def _rows(df):
@@ -20,8 +20,8 @@ def _rows(df):
 def _store(spark, folder, root):
     d = f"{root}/{folder}"
     store = Warehouse.for_session(spark).scoped("workflow-test")
-    seed_table(table(spark, d, "flight_info"), store.path("raw/flight_info"), [loads.FLIGHT_PARTITION])
-    seed_table(table(spark, d, "flight_price"), store.path("raw/flight_price"), [loads.FLIGHT_PARTITION])
+    loads.seed_flight_history(table(spark, d, "flight_info"), store.path("raw/flight_info"))
+    loads.seed_fare_history(table(spark, d, "flight_price"), store.path("raw/flight_price"))
     return d, store
 
 

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.jobs import run_store, table
 from tripmart.plans import loads, reports, staging
-from tripmart.schemas import FLIGHT_PRICE
 from tripmart.sources import flights as feed
 from tripmart.sources.offers import flatten_offers as flatten_offer_responses
-from tripmart.sources.store import read_stored, seed_table
 
 
 def flatten_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +24,10 @@ def fare_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the landed fare searches into the fare history; returns the history after the load."""
     store = run_store(spark, "fare_ingest")
-    seed_table(table(spark, data_dir, "flight_price"), store.path("raw/flight_price"), [loads.FLIGHT_PARTITION])
+    loads.seed_fare_history(table(spark, data_dir, "flight_price"), store.path("raw/flight_price"))
     loads.ingest_fares(table(spark, data_dir, "offer_responses"), store.path("raw/flight_price"),
                        store.path("quarantine/offer_responses"))
-    return read_stored(spark, store.path("raw/flight_price"), FLIGHT_PRICE)
+    return loads.read_fare_history(spark, store.path("raw/flight_price"))
 
 
 def fare_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.jobs import business_day, run_store, table
 from tripmart.plans import loads, marts, reports, workflows
-from tripmart.schemas import FLIGHT_INFO
 from tripmart.sources import flights as feed
-from tripmart.sources.store import read_stored, seed_table, write_and_read
+from tripmart.sources.store import write_and_read
 
 
 def page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def flight_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seeded_flight_store(spark: SparkSession, data_dir: str, job: str):
     store = run_store(spark, job)
-    seed_table(table(spark, data_dir, "flight_info"), store.path("raw/flight_info"), [loads.FLIGHT_PARTITION])
+    loads.seed_flight_history(table(spark, data_dir, "flight_info"), store.path("raw/flight_info"))
     return store
 
 
@@ -48,7 +47,7 @@ def flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _seeded_flight_store(spark, data_dir, "flight_ingest")
     loads.ingest_flights(table(spark, data_dir, "flight_pages"), store.path("raw/flight_info"),
                          store.path("quarantine/flight_pages"))
-    return read_stored(spark, store.path("raw/flight_info"), FLIGHT_INFO)
+    return loads.read_flight_history(spark, store.path("raw/flight_info"))
 
 
 def flight_history_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +56,9 @@ def flight_history_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     The repaired rows replace the stored history; the returned rows carry n_copies.
     """
     store = _seeded_flight_store(spark, data_dir, "flight_history_distinct")
-    history = read_stored(spark, store.path("raw/flight_info"), FLIGHT_INFO)
+    history = loads.read_flight_history(spark, store.path("raw/flight_info"))
     repaired = write_and_read(reports.flight_history_distinct(history), store.path("repair/flight_info"))
-    write_and_read(repaired.drop("n_copies"), store.path("raw/flight_info"), [loads.FLIGHT_PARTITION])
+    loads.replace_flight_history(repaired.drop("n_copies"), store.path("raw/flight_info"))
     return repaired
 
 
@@ -167,7 +166,7 @@ def flights_daily_refresh(spark: SparkSession, data_dir: str, as_of: str | None
     """The daily flights workflow over the data folder's landed responses and histories."""
     as_of = business_day(spark, as_of)
     store = _seeded_flight_store(spark, data_dir, "flights_daily_refresh")
-    seed_table(table(spark, data_dir, "flight_price"), store.path("raw/flight_price"), [loads.FLIGHT_PARTITION])
+    loads.seed_fare_history(table(spark, data_dir, "flight_price"), store.path("raw/flight_price"))
     return workflows.flights_daily_refresh(
         spark, store, table(spark, data_dir, "flight_pages"), table(spark, data_dir, "offer_responses"),
         table(spark, data_dir, "country_city_code"), table(spark, data_dir, "lat_lon_info"), as_of)

@@ -9,7 +9,7 @@ leaves every table as one load did.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,7 @@ from tripmart.sources.store import (
     materialize,
     overwrite_partitions,
     read_stored,
+    replace_table,
     seed_table,
 )
 
@@ -43,7 +44,11 @@ WEATHER_COLUMNS = tuple(WEATHER.fieldNames())
 EXCHANGE_RATE_STORED = T.StructType(EXCHANGE_RATE.fields + LOAD_META.fields)
 WEATHER_STORED = T.StructType(WEATHER.fields + LOAD_META.fields)
 
-FLIGHT_PARTITION = "created_date"
+# The stored flight and fare histories are partitioned by the day of departure, a
+# column derived from the key, so a load can read exactly the days its batch touches.
+DEPARTURE_DAY = "departure_day"
+FLIGHT_INFO_STORED = T.StructType(FLIGHT_INFO.fields + [T.StructField(DEPARTURE_DAY, T.DateType())])
+FLIGHT_PRICE_STORED = T.StructType(FLIGHT_PRICE.fields + [T.StructField(DEPARTURE_DAY, T.DateType())])
 RATE_PARTITION = "exchange_date"
 WEATHER_PARTITION = "weather_date"
 
@@ -53,28 +58,55 @@ WEATHER_PARTITION = "weather_date"
 MAX_LISTED_PARTITIONS = 10_000
 
 
-def near_batch(history: DataFrame, batch: DataFrame, col: str) -> DataFrame:
-    """The history rows whose ``col`` lies within the batch's range of ``col`` (NULLs kept when
-    the batch has NULLs).
+def with_departure_day(df: DataFrame) -> DataFrame:
+    """Adds the stored histories' partition column: the calendar day of departure_sched_time."""
+    return df.withColumn(DEPARTURE_DAY, F.to_date(F.col("departure_sched_time")))
 
-    Exact for equality matching on ``col``: a stored row outside the range cannot equal
-    any batch value. The range is two scalars read from the batch, and as a pushed
-    filter it lets Parquet statistics skip every file of other days.
-    """
-    stats = batch.agg(F.min(col).alias("lo"), F.max(col).alias("hi"),
-                      F.count(F.when(F.col(col).isNull(), 1)).alias("nulls")).first()
-    in_range = (F.col(col) >= _literal_like(stats.lo, batch, col)) & (F.col(col) <= _literal_like(stats.hi, batch, col)) \
-        if stats.lo is not None else F.lit(False)
-    keep = in_range | F.col(col).isNull() if stats.nulls else in_range
-    return history.where(keep)
+
+def seed_flight_history(history: DataFrame, path: str) -> None:
+    """Stores an existing flight history, partitioned by departure day."""
+    seed_table(with_departure_day(history.select(*FLIGHT_INFO_COLUMNS)), path, [DEPARTURE_DAY])
+
+
+def seed_fare_history(history: DataFrame, path: str) -> None:
+    """Stores an existing fare history, partitioned by departure day."""
+    seed_table(with_departure_day(history.select(*FLIGHT_PRICE_COLUMNS)), path, [DEPARTURE_DAY])
+
+
+def read_flight_history(spark: SparkSession, path: str) -> DataFrame:
+    """The stored flight history with flight_info's columns."""
+    return read_stored(spark, path, FLIGHT_INFO_STORED).select(*FLIGHT_INFO_COLUMNS)
 
 
-def _literal_like(value, df: DataFrame, col: str) -> F.Column:
-    """A literal of ``col``'s type; wall-clock timestamps go through their text, never a zone."""
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.lit(value.isoformat(sep=" ")).cast(dtype)
-    return F.lit(value).cast(dtype)
+def read_fare_history(spark: SparkSession, path: str) -> DataFrame:
+    """The stored fare history with flight_price's columns."""
+    return read_stored(spark, path, FLIGHT_PRICE_STORED).select(*FLIGHT_PRICE_COLUMNS)
+
+
+def replace_flight_history(rows: DataFrame, path: str) -> None:
+    """Replaces the stored flight history in full (safely, through a staging folder)."""
+    replace_table(with_departure_day(rows.select(*FLIGHT_INFO_COLUMNS)), path, [DEPARTURE_DAY])
+
+
+def history_near_batch(spark: SparkSession, path: str, stored_schema: T.StructType, batch: DataFrame) -> DataFrame:
+    """The stored rows whose departure day is one of the batch's, read by partition pruning.
+
+    Exact for matching on departure_sched_time: equal departures fall on the same day,
+    and a NULL departure lives in the NULL partition, which is read when the batch has
+    one. A batch spans few days, so their list is small; beyond
+    ``MAX_LISTED_PARTITIONS`` days the whole history is read and the key semi join alone
+    narrows it.
+    """
+    stored = read_stored(spark, path, stored_schema)
+    days = [r[0] for r in batch.select(F.to_date(F.col("departure_sched_time"))).distinct()
+            .limit(MAX_LISTED_PARTITIONS + 1).collect()]
+    if len(days) > MAX_LISTED_PARTITIONS:
+        return stored
+    known = [d for d in days if d is not None]
+    keep = F.col(DEPARTURE_DAY).isin(known) if known else F.lit(False)
+    if len(known) < len(days):
+        keep = keep | F.col(DEPARTURE_DAY).isNull()
+    return stored.where(keep)
 
 
 def touched_partitions(stored: DataFrame, batch: DataFrame, partition: str) -> DataFrame:
@@ -115,9 +147,9 @@ def ingest_flights(pages: DataFrame, history_path: str, failed_path: str | None
     if failed_path is not None:
         append_table(walked.where(F.col("state") == "failed").drop("data"), failed_path)
     batch, batch_path = materialize(flight_batch(flatten_walk(walked)), history_path)
-    history = near_batch(read_stored(spark, history_path, FLIGHT_INFO), batch, "departure_sched_time")
+    history = history_near_batch(spark, history_path, FLIGHT_INFO_STORED, batch)
     delta = insert_absent(batch, history, FLIGHT_KEY, null_safe=True).select(*FLIGHT_INFO_COLUMNS)
-    append_table(delta, history_path, [FLIGHT_PARTITION])
+    append_table(with_departure_day(delta), history_path, [DEPARTURE_DAY])
     drop_materialized(spark, batch_path)
 
 
@@ -145,9 +177,9 @@ def ingest_fares(responses: DataFrame, history_path: str, failed_path: str | Non
         set_aside = triage(responses, OFFER_RESPONSES).where(F.col("state") != "ok").drop("body")
         append_table(set_aside, failed_path)
     batch, batch_path = materialize(fare_batch(flatten_offers(responses)), history_path)
-    history = near_batch(read_stored(spark, history_path, FLIGHT_PRICE), batch, "departure_sched_time")
+    history = history_near_batch(spark, history_path, FLIGHT_PRICE_STORED, batch)
     delta = insert_absent(batch, history, FARE_KEY, null_safe=True).select(*FLIGHT_PRICE_COLUMNS)
-    append_table(delta, history_path, [FLIGHT_PARTITION])
+    append_table(with_departure_day(delta), history_path, [DEPARTURE_DAY])
     drop_materialized(spark, batch_path)
 
 
