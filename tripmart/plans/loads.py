@@ -9,6 +9,8 @@ leaves every table as one load did.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,14 +75,25 @@ def seed_fare_history(history: DataFrame, path: str) -> None:
     seed_table(with_departure_day(history.select(*FLIGHT_PRICE_COLUMNS)), path, [DEPARTURE_DAY])
 
 
-def read_flight_history(spark: SparkSession, path: str) -> DataFrame:
-    """The stored flight history with flight_info's columns."""
-    return read_stored(spark, path, FLIGHT_INFO_STORED).select(*FLIGHT_INFO_COLUMNS)
+def _on_departure_day(stored: DataFrame, day) -> DataFrame:
+    if day is None:
+        return stored
+    d = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
+    return stored.where(F.col(DEPARTURE_DAY) == F.lit(d))
+
+
+def read_flight_history(spark: SparkSession, path: str, day=None) -> DataFrame:
+    """The stored flight history with flight_info's columns; with ``day``, only that
+    departure day's partition is read."""
+    stored = _on_departure_day(read_stored(spark, path, FLIGHT_INFO_STORED), day)
+    return stored.select(*FLIGHT_INFO_COLUMNS)
 
 
-def read_fare_history(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fare history with flight_price's columns."""
-    return read_stored(spark, path, FLIGHT_PRICE_STORED).select(*FLIGHT_PRICE_COLUMNS)
+def read_fare_history(spark: SparkSession, path: str, day=None) -> DataFrame:
+    """The stored fare history with flight_price's columns; with ``day``, only that
+    departure day's partition is read."""
+    stored = _on_departure_day(read_stored(spark, path, FLIGHT_PRICE_STORED), day)
+    return stored.select(*FLIGHT_PRICE_COLUMNS)
 
 
 def replace_flight_history(rows: DataFrame, path: str) -> None:
