@@ -108,3 +108,36 @@ def test_flight_history_distinct_replaces_the_stored_history(spark, root):
     assert total == table(spark, d, "flight_info").count()
     assert _rows(repaired.drop("n_copies")) == _rows(table(spark, d, "flight_info").distinct())
     assert FLIGHT_INFO.fieldNames() == repaired.columns[:-1]
+
+
+def test_two_daily_runs_into_one_warehouse_equal_one_load_of_both(spark, root):
+    d = f"{root}/sf0.01"
+    store = Warehouse.for_session(spark).scoped("daily")
+    loads.seed_flight_history(table(spark, d, "flight_info"), store.path("raw/flight_info"))
+    loads.seed_fare_history(table(spark, d, "flight_price"), store.path("raw/flight_price"))
+    loads.seed_rate_history(table(spark, d, "exchange_rate"), store.path("raw/exchange_rate"))
+    dim, locations = table(spark, d, "country_city_code"), table(spark, d, "lat_lon_info")
+    runs = sorted({r.run_ts for r in table(spark, d, "flight_pages").select("run_ts").collect()})[:2]
+    for run in runs:
+        on_run = F.col("run_ts") == F.lit(run.isoformat(sep=" ")).cast("timestamp_ntz")
+        workflows.flights_daily_refresh(spark, store, table(spark, d, "flight_pages").where(on_run),
+                                        table(spark, d, "offer_responses").where(on_run), dim, locations,
+                                        run.date().isoformat())
+        workflows.rates_daily_refresh(spark, store, table(spark, d, "rate_responses").where(
+            F.to_date("run_ts") == F.lit(run.date())), dim)
+    both = [F.col("run_ts").isin([F.lit(r.isoformat(sep=" ")).cast("timestamp_ntz") for r in runs])]
+    once = Warehouse.for_session(spark).scoped("once")
+    loads.seed_flight_history(table(spark, d, "flight_info"), once.path("flight_info"))
+    loads.seed_fare_history(table(spark, d, "flight_price"), once.path("flight_price"))
+    loads.seed_rate_history(table(spark, d, "exchange_rate"), once.path("exchange_rate"))
+    loads.ingest_flights(table(spark, d, "flight_pages").where(both[0]), once.path("flight_info"))
+    loads.ingest_fares(table(spark, d, "offer_responses").where(both[0]), once.path("flight_price"))
+    loads.ingest_rates(table(spark, d, "rate_responses").where(
+        F.to_date("run_ts").isin([r.date() for r in runs])), once.path("exchange_rate"))
+    assert _rows(loads.read_flight_history(spark, store.path("raw/flight_info"))) == \
+        _rows(loads.read_flight_history(spark, once.path("flight_info")))
+    assert _rows(loads.read_fare_history(spark, store.path("raw/flight_price"))) == \
+        _rows(loads.read_fare_history(spark, once.path("flight_price")))
+    stored_rates = spark.read.parquet(store.path("raw/exchange_rate")).select(*loads.EXCHANGE_RATE_COLUMNS)
+    once_rates = spark.read.parquet(once.path("exchange_rate")).select(*loads.EXCHANGE_RATE_COLUMNS)
+    assert _rows(stored_rates) == _rows(once_rates)
