@@ -64,8 +64,8 @@ def day_bounds(day: str | dt.date) -> tuple[Column, Column]:
 def on_day(c: Column, day: str | dt.date) -> Column:
     """True when timestamp ``c`` falls on ``day``.
 
-    Written as a range rather than ``to_date(c) = day`` so that Parquet min/max
-    statistics can skip row groups.
+    Written as a range on the column itself rather than ``to_date(c) = day``, so that
+    the comparison is pushed into the scan as a data filter.
     """
     lo, hi = day_bounds(day)
     return (c >= lo) & (c < hi)
