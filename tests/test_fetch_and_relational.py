@@ -6,11 +6,12 @@ import datetime as dt
 import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripmart.operators import coerce, delete_where, distinct_values, fill_defaults, latest_snapshot, project, require_keys
 from tripmart.schemas import RATE_QUOTES
-from tripmart.sources.fetch import fetch_pages, fetch_rows, land, read_json_snapshot
+from tripmart.sources.fetch import WalkNotFinished, fetch_pages, fetch_rows, land, land_feed, read_json_snapshot
 from tripmart.sources.flights import page_walk
 from tripmart.sources.landed import FORECAST_RESPONSES, split_responses
 from tripmart.sources.store import Warehouse
@@ -76,3 +77,18 @@ def test_small_relational_operators(spark):
     assert [r.n for r in coerce(df, {"n": "int"}).collect()] == [1, None, 3]
     assert sorted(r.k or "" for r in latest_snapshot(df.withColumn("d", F.to_date("d")), "d").collect()) == ["", "b"]
     assert distinct_values(df, "k").count() == 3 and distinct_values(df, "k", keep_null=False).count() == 2
+
+
+def test_land_feed_fails_when_the_walk_does_not_reach_the_end(spark):
+    store = Warehouse.for_session(spark).scoped("feed")
+    landed = land_feed(spark, _feed(250), store.path("ok"), RUN, page_size=100, max_pages=4, partitions=2)
+    assert landed.count() == 4
+    with pytest.raises(WalkNotFinished):
+        land_feed(spark, _feed(1000), store.path("short"), RUN, page_size=100, max_pages=4, partitions=2)
+    assert spark.read.parquet(store.path("short")).count() == 4
+
+    def broken(offset, limit):
+        # A made-up feed whose second page never answers.
+        return (500, "{}") if offset == 100 else _feed(250)(offset, limit)
+    with pytest.raises(WalkNotFinished):
+        land_feed(spark, broken, store.path("broken"), RUN, page_size=100, max_pages=4, partitions=2)

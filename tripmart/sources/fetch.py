@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.sources.flights import walk_pages
+
 Fetch = Callable[..., tuple[int, str]]
 
 _RESPONSE_FIELDS = [
@@ -97,3 +99,26 @@ def land(responses: DataFrame, path: str, run_ts: dt.datetime) -> DataFrame:
 def read_json_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads files each holding one JSON array of records (possibly spanning lines) as rows."""
     return spark.read.schema(schema).option("multiLine", "true").json(path)
+
+
+class WalkNotFinished(RuntimeError):
+    """A paged walk found no short page within its page budget; the feed was not read to its end."""
+
+
+def land_feed(spark: SparkSession, fetch: Fetch, path: str, run_ts: dt.datetime, page_size: int, max_pages: int,
+              partitions: int, attempts: int = 3) -> DataFrame:
+    """Fetches a paged feed, lands its pages, and checks that the walk reached the end.
+
+    The landed pages are kept either way (they are the record of what was fetched), but
+    a walk whose usable pages hold no short page raises ``WalkNotFinished``: the feed is
+    longer than ``max_pages`` pages, or a page failed every attempt before the end, and
+    the run must be widened or re-fetched rather than read as complete.
+    """
+    landed = land(fetch_pages(spark, fetch, page_size, max_pages, partitions, attempts), path, run_ts)
+    this_run = landed.where(F.col("run_ts") == F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz"))
+    walk = walk_pages(this_run, page_size).agg(
+        F.max(F.col("is_end").cast("int")).alias("ended"),
+        F.sum((F.col("state") == "failed").cast("int")).alias("failed")).first()
+    if not walk.ended or walk.failed:
+        raise WalkNotFinished(f"walk at {path}: end found={bool(walk.ended)}, failed offsets={walk.failed or 0}")
+    return landed
