@@ -45,10 +45,13 @@ def test_no_python_evaluation(spark, root, job):
 def test_board_broadcasts_the_dimension_and_pushes_the_day_to_the_scan(spark, root):
     d = f"{root}/sf0.01"
     board = marts.flight_board(table(spark, d, "flight_info"), table(spark, d, "country_city_code"), "2024-02-15")
-    plan = plan_of(marts.priced_flights(board, table(spark, d, "flight_price"), "2024-02-15"))
+    priced = marts.priced_flights(board, table(spark, d, "flight_price"), "2024-02-15")
+    plan = plan_of(priced)
     assert "BroadcastHashJoin" in plan
     assert plan.count("GreaterThanOrEqual(departure_sched_time") >= 2
-    assert "SortMergeJoin" not in plan
+    priced.collect()
+    final = priced._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "SortMergeJoin" not in final and "BroadcastHashJoin" in final
 
 
 def test_top_one_per_key_combines_before_the_shuffle(spark, root):

@@ -3,8 +3,8 @@
 Each mart is a pure function of DataFrames. Dimension joins are equi-joins against the
 small conformed dimension, which Spark broadcasts by its checked size. The one join
 between two fact tables (board and fares) shuffles both sides on the flight key, after
-the fares are reduced to one row per key with map-side partial aggregation; over the
-whole history, flights stored very many times are salted across tasks.
+the fares are reduced to one row per key with map-side partial aggregation, and flights
+stored very many times are salted across tasks.
 """
 
 from __future__ import annotations
@@ -71,14 +71,11 @@ def cheapest_complete_fares(fares: DataFrame, day: Day = None) -> DataFrame:
 
 def _with_fares(board: DataFrame, fares: DataFrame, how: str, day: Day) -> DataFrame:
     best = cheapest_complete_fares(fares, day)
-    if day is None:
-        # Over the whole history a flight stored many times is a hot key; the reduced
-        # fares sit behind an aggregate, where adaptive skew handling cannot split the
-        # join, so hot keys are salted explicitly.
-        joined = skew_safe_lookup(board, best, ["flight_iata", "departure_datetime"], ["__fi", "__dt"], how)
-        return joined.select(*BOARD_COLUMNS, "price", "cabin")
-    cond = (board["flight_iata"] == best["__fi"]) & (board["departure_datetime"] == best["__dt"])
-    return board.join(best, cond, how).select(*BOARD_COLUMNS, "price", "cabin")
+    # A flight stored many times is a hot key of this join. The reduced fares sit behind
+    # an aggregate, where adaptive skew handling cannot split the join, so hot keys are
+    # salted explicitly.
+    joined = skew_safe_lookup(board, best, ["flight_iata", "departure_datetime"], ["__fi", "__dt"], how)
+    return joined.select(*BOARD_COLUMNS, "price", "cabin")
 
 
 def priced_flights(board: DataFrame, fares: DataFrame, day: Day = None) -> DataFrame:
