@@ -259,8 +259,9 @@ def test_skew_safe_lookup_equals_the_plain_join(spark, how):
     facts = spark.createDataFrame([("hot", i) for i in range(500)] + [("cold", 1), (None, 2), ("absent", 3)],
                                   "k string, v int")
     lookup = spark.createDataFrame([("hot", 10.0), ("cold", 20.0), (None, 30.0)], "lk string, price double")
-    assert [r.k for r in hot_keys(facts, ["k"], max_keys=10, min_rows=0).collect()] == ["hot"]
-    salted = skew_safe_lookup(facts, lookup, ["k"], ["lk"], how, salts=7, max_keys=10, min_rows=0)
+    hot = hot_keys(facts, ["k"], max_keys=10, rows_per_salt=70).collect()
+    assert [(r["k"], r["__salts"]) for r in hot] == [("hot", 8)]
+    salted = skew_safe_lookup(facts, lookup, ["k"], ["lk"], how, max_keys=10, rows_per_salt=70)
     plain = facts.join(lookup, facts["k"] == lookup["lk"], how)
     assert _rows(salted.select("k", "v", "lk", "price")) == _rows(plain.select("k", "v", "lk", "price"))
 
