@@ -1,9 +1,11 @@
 """Join operators: anti-join loads, lookups with defaults and scalar attachments.
 
-No operator forces a broadcast. Dimension sides are small by nature and Spark
-broadcasts them through ``spark.sql.autoBroadcastJoinThreshold``, which checks the
-estimated size at planning time and, with adaptive execution, the real size at run
-time; beyond it the join falls back to a shuffle join. A fact side is never hinted.
+Dimension sides are small by nature and Spark broadcasts them through
+``spark.sql.autoBroadcastJoinThreshold``, which checks the estimated size at planning
+time and, with adaptive execution, the real size at run time; beyond it the join falls
+back to a shuffle join. A fact side is never hinted. The one explicit broadcast is the
+list of hot keys in ``skew_safe_lookup``, which holds at most ``MAX_HOT_KEYS`` rows by
+construction.
 """
 
 from __future__ import annotations
