@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators import distinct_with_copies, profile
-from tripmart.sources.flights import FLIGHT_COLUMNS, fare_requests, flatten_walk, parse_pages, walk_pages
+from tripmart.sources.flights import FLIGHT_COLUMNS, fare_requests, flatten_walk, walk_pages
 from tripmart.sources.landed import (
     CATALOG_PAGES,
     FLIGHT_PAGES,
@@ -189,9 +189,11 @@ def refetch_list(landed: dict[str, DataFrame]) -> DataFrame:
     out = []
     if "flight_pages" in landed:
         pages = landed["flight_pages"]
-        walk = page_walk_keys(pages)
-        att = _attempts(parse_pages(pages), ["run_ts", "offset"], F.col("usable"))
-        j = att.join(walk, ["run_ts", "offset"], "inner").where(F.col("__any_usable") == 0)
+        # The walk parses the bodies once and marks offsets without a usable attempt as
+        # failed; counting attempts needs no body, so that scan skips the body column.
+        failed = walk_pages(pages).where(F.col("state") == "failed").select("run_ts", "offset")
+        att = _attempts(pages, ["run_ts", "offset"], F.lit(False))
+        j = att.join(failed, ["run_ts", "offset"], "inner")
         out.append(j.select(F.lit("flight_pages").alias("source"), _request_text(F.col("offset")).alias("request"),
                             "run_ts", "attempts", "last_status"))
     others: list[tuple[LandedSource, list[str]]] = [
@@ -211,11 +213,6 @@ def refetch_list(landed: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, out)
 
 
-def page_walk_keys(pages: DataFrame) -> DataFrame:
-    """(run_ts, offset) of every page the walk considers (not past its run's end)."""
-    return walk_pages(pages).select("run_ts", "offset")
-
-
 def fare_request_coverage(pages: DataFrame, offers: DataFrame) -> DataFrame:
     """Each run's fare searches against what landed.
 
