@@ -55,8 +55,8 @@ def flight_history_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The repaired rows replace the stored history; the returned rows carry n_copies.
     """
-    store = _seeded_flight_store(spark, data_dir, "flight_history_distinct")
-    history = loads.read_flight_history(spark, store.path("raw/flight_info"))
+    store = run_store(spark, "flight_history_distinct")
+    history = table(spark, data_dir, "flight_info")
     repaired = write_and_read(reports.flight_history_distinct(history), store.path("repair/flight_info"))
     loads.replace_flight_history(repaired.drop("n_copies"), store.path("raw/flight_info"))
     return repaired
