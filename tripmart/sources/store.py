@@ -49,7 +49,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     if fs is not None:
         return bool(fs.exists(p))
     try:
-        spark.read.format("binaryFile").load(path).limit(1).collect()
+        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
         return True
     except Exception:
         return False

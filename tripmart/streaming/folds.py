@@ -27,6 +27,10 @@ from tripmart.schemas import FLIGHT_PAGES, FORECAST_RESPONSES, OFFER_RESPONSES,
 
 Fold = Callable[[DataFrame, int], None]
 
+# A micro-batch touching more runs than this is matched against the landing folder
+# with a semi join instead of a list of run times.
+MAX_LISTED_RUNS = 10_000
+
 
 def run_stream(spark: SparkSession, landing_path: str, schema: T.StructType, fold: Fold, checkpoint: str,
                max_files_per_trigger: int = 64) -> StreamingQuery:
@@ -51,7 +55,10 @@ def _touched_runs(batch: DataFrame, landing_path: str, schema: T.StructType) ->
     to the scan as a filter: Parquet statistics skip the files of other runs.
     """
     landed = batch.sparkSession.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing_path)
-    runs = [r.run_ts.isoformat(sep=" ") for r in batch.select("run_ts").distinct().collect()]
+    distinct_runs = batch.select("run_ts").distinct()
+    runs = [r.run_ts.isoformat(sep=" ") for r in distinct_runs.limit(MAX_LISTED_RUNS + 1).collect()]
+    if len(runs) > MAX_LISTED_RUNS:
+        return landed.join(distinct_runs, "run_ts", "left_semi")
     return landed.where(F.col("run_ts").isin([F.lit(t).cast("timestamp_ntz") for t in runs])) if runs \
         else landed.limit(0)
 
