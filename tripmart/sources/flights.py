@@ -55,11 +55,16 @@ def walk_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     chosen = first_per_key(parsed, ["run_ts", "offset"],
                            [F.col("usable").desc(), F.col("fetched_at").desc(), F.col("response_id").desc()])
     chosen = chosen.withColumn("n_flights", F.when(F.col("usable"), F.size("data")))
-    # One row per run: adaptive execution broadcasts it once its real size is known.
-    ends = (chosen.where(F.col("usable") & (F.col("n_flights") < page_size))
+    # Each run's end is found on slim rows (no page contents) and joined back on
+    # (run_ts, offset), the partitioning the chosen pages already have, so the parsed
+    # pages are shuffled once, never again by run.
+    slim = chosen.select("run_ts", "offset", "usable", "n_flights")
+    ends = (slim.where(F.col("usable") & (F.col("n_flights") < page_size))
             .groupBy("run_ts").agg(F.min("offset").alias("__end")))
-    walked = chosen.join(ends, "run_ts", "left").where(
-        F.col("__end").isNull() | (F.col("offset") <= F.col("__end")))
+    flags = (slim.join(ends, "run_ts", "left")
+             .where(F.col("__end").isNull() | (F.col("offset") <= F.col("__end")))
+             .select("run_ts", "offset", "__end"))
+    walked = chosen.join(flags, ["run_ts", "offset"])
     return walked.select(
         "run_ts", "offset",
         F.when(F.col("usable"), F.col("response_id")).alias("response_id"),
