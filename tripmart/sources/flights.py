@@ -118,12 +118,14 @@ def fare_requests(flights: DataFrame, origin: str = ORIGIN, currency: str = CURR
     The anchor is the created_date of the run's first flight in (offset, pos) order;
     each search carries the fixed terms (origin, currency, one adult, non-stop).
     """
+    # Both sides are partial aggregates (one row per run, one per run, destination and
+    # date), so no flight row is shuffled by run, however many flights a run lists.
     anchors = flights.groupBy("run_ts").agg(
         F.min_by("created_date", F.struct("offset", "pos")).alias("departure_date"))
-    req = (flights.join(anchors, "run_ts")
-           .where((F.col("created_date") == F.col("departure_date")) & F.col("arrival_city").isNotNull())
-           .select("run_ts", F.col("arrival_city").alias("destination"), "departure_date")
-           .distinct())
+    flown = (flights.where(F.col("arrival_city").isNotNull())
+             .select("run_ts", F.col("arrival_city").alias("destination"), F.col("created_date").alias("departure_date"))
+             .distinct())
+    req = flown.join(anchors, ["run_ts", "departure_date"])
     return req.select(
         "run_ts", F.lit(origin).alias("origin"), "destination", "departure_date",
         F.lit(currency).alias("currency"), F.lit(1).cast("int").alias("adults"),
