@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -158,8 +159,11 @@ def ingest_flights(pages: DataFrame, history_path: str, failed_path: str | None
     spark = pages.sparkSession
     walked = walk_pages(pages)
     if failed_path is not None:
+        # Two outputs read the walk; keeping it for this load parses the pages once.
+        walked = walked.persist(StorageLevel.MEMORY_AND_DISK)
         append_table(walked.where(F.col("state") == "failed").drop("data"), failed_path)
     batch, batch_path = materialize(flight_batch(flatten_walk(walked)), history_path)
+    walked.unpersist()
     history = history_near_batch(spark, history_path, FLIGHT_INFO_STORED, batch)
     delta = insert_absent(batch, history, FLIGHT_KEY, null_safe=True).select(*FLIGHT_INFO_COLUMNS)
     append_table(with_departure_day(delta), history_path, [DEPARTURE_DAY])
