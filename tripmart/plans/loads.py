@@ -20,8 +20,8 @@ from tripmart.operators import Rule, expand_aliases, first_per_key, insert_absen
 from tripmart.schemas import EXCHANGE_RATE, FLIGHT_INFO, FLIGHT_PRICE, LOAD_META, WEATHER
 from tripmart.sources.flights import flatten_walk, walk_pages
 from tripmart.sources.forecasts import flatten_forecast
-from tripmart.sources.landed import FORECAST_RESPONSES, OFFER_RESPONSES, triage
-from tripmart.sources.offers import flatten_offers
+from tripmart.sources.landed import FORECAST_RESPONSES, triage
+from tripmart.sources.offers import flatten_parsed_offers, parse_offers, set_aside_offers
 from tripmart.sources.rates import CURRENCY_ALIASES, rate_snapshot_scan
 from tripmart.sources.store import (
     append_table,
@@ -187,13 +187,17 @@ def fare_delta(offers: DataFrame, history: DataFrame) -> DataFrame:
 def ingest_fares(responses: DataFrame, history_path: str, failed_path: str | None = None) -> None:
     """Flattens landed fare searches and inserts fares whose key is not stored yet.
 
-    Failed and empty responses are appended to ``failed_path`` when given.
+    Responses the load does not use (failed, malformed or without offers) are appended to
+    ``failed_path`` with a reason when given.
     """
     spark = responses.sparkSession
+    parsed = parse_offers(responses)
     if failed_path is not None:
-        set_aside = triage(responses, OFFER_RESPONSES).where(F.col("state") != "ok").drop("body")
-        append_table(set_aside, failed_path)
-    batch, batch_path = materialize(fare_batch(flatten_offers(responses)), history_path)
+        # Two outputs read the parsed responses; keeping them for this load parses once.
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        append_table(set_aside_offers(parsed), failed_path)
+    batch, batch_path = materialize(fare_batch(flatten_parsed_offers(parsed)), history_path)
+    parsed.unpersist()
     history = history_near_batch(spark, history_path, FLIGHT_PRICE_STORED, batch)
     delta = insert_absent(batch, history, FARE_KEY, null_safe=True).select(*FLIGHT_PRICE_COLUMNS)
     append_table(with_departure_day(delta), history_path, [DEPARTURE_DAY])
