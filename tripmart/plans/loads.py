@@ -19,8 +19,7 @@ from pyspark.sql import types as T
 from tripmart.operators import Rule, expand_aliases, first_per_key, insert_absent, null_columns, violations
 from tripmart.schemas import EXCHANGE_RATE, FLIGHT_INFO, FLIGHT_PRICE, LOAD_META, WEATHER
 from tripmart.sources.flights import flatten_walk, walk_pages
-from tripmart.sources.forecasts import flatten_forecast
-from tripmart.sources.landed import FORECAST_RESPONSES, triage
+from tripmart.sources.forecasts import flatten_parsed_forecasts, parse_forecasts, set_aside_forecasts
 from tripmart.sources.offers import flatten_parsed_offers, parse_offers, set_aside_offers
 from tripmart.sources.rates import CURRENCY_ALIASES, rate_snapshot_scan
 from tripmart.sources.store import (
@@ -313,7 +312,11 @@ def weather_conformance(flat: DataFrame) -> DataFrame:
 
 def new_weather_rows(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loadable rows with created_date = run_ts and load metadata, rejected rows)."""
-    marked = weather_conformance(flatten_forecast(responses))
+    return _weather_rows(parse_forecasts(responses))
+
+
+def _weather_rows(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    marked = weather_conformance(flatten_parsed_forecasts(parsed))
     good = marked.where("ok").withColumn("created_date", F.col("run_ts"))
     good = good.select(*WEATHER_COLUMNS, "fetched_at", "response_id", "pos")
     return good, marked.where(~F.col("ok"))
@@ -322,11 +325,15 @@ def new_weather_rows(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_weather(responses: DataFrame, history_path: str, rejects_path: str | None = None) -> None:
     """Upserts the newest forecast per (weather_date, country, city) from landed forecasts.
 
-    Rejected rows and failed responses go to ``rejects_path`` when given.
+    Rejected rows and unusable responses (with a reason) go to ``rejects_path`` when given.
     """
-    good, rejected = new_weather_rows(responses)
+    parsed = parse_forecasts(responses)
+    if rejects_path is not None:
+        # Three outputs read the parsed responses; keeping them for this load parses once.
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    good, rejected = _weather_rows(parsed)
     if rejects_path is not None:
         append_table(rejected, f"{rejects_path}/rows")
-        failed = triage(responses, FORECAST_RESPONSES).where(F.col("state") == "failed").drop("body")
-        append_table(failed, f"{rejects_path}/responses")
+        append_table(set_aside_forecasts(parsed), f"{rejects_path}/responses")
     upsert_latest(good, history_path, WEATHER_STORED, WEATHER_KEY, weather_version_order(), WEATHER_PARTITION)
+    parsed.unpersist()
