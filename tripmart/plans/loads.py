@@ -283,17 +283,28 @@ def rate_conformance(expanded: DataFrame) -> DataFrame:
 
 def new_rate_rows(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loadable rows with load metadata, rejected quotes with a reason)."""
-    marked = rate_conformance(expanded_quotes(responses))
+    return _rate_rows(rate_conformance(expanded_quotes(responses)))
+
+
+def _rate_rows(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = marked.where("ok").select(*EXCHANGE_RATE_COLUMNS, "fetched_at", "response_id", "pos")
     return good, marked.where(~F.col("ok"))
 
 
 def ingest_rates(responses: DataFrame, history_path: str, rejects_path: str | None = None) -> None:
-    """Upserts one rate per (exchange_date, country) from the landed snapshots."""
-    good, rejected = new_rate_rows(responses)
+    """Upserts one rate per (exchange_date, country) from the landed snapshots.
+
+    Rejected quotes go to ``rejects_path`` with a reason when given.
+    """
+    marked = rate_conformance(expanded_quotes(responses))
+    if rejects_path is not None:
+        # Two outputs read the marked quotes; keeping them for this load parses once.
+        marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
+    good, rejected = _rate_rows(marked)
     if rejects_path is not None:
         append_table(rejected, rejects_path)
     upsert_latest(good, history_path, EXCHANGE_RATE_STORED, RATE_KEY, rate_version_order(), RATE_PARTITION)
+    marked.unpersist()
 
 
 # ---------------------------------------------------------------- weather
