@@ -5,6 +5,12 @@ lacks, and a stored row is never updated. Rates and weather are upserts: stored
 rows are reduced to the newest version per key, and only the date partitions the batch
 touches are rewritten. Both kinds are safe to rerun: loading the same responses twice
 leaves every table as one load did.
+
+Every load parses its responses once, writes its batch before touching the history, and
+reads only the history partitions the batch can match: the flight and fare histories
+are stored partitioned by departure day (derived from the key), rates by exchange date
+and weather by forecast date. A load's cost therefore follows its batch, not the
+history it is added to.
 """
 
 from __future__ import annotations
