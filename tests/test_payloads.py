@@ -8,7 +8,9 @@ import pytest
 
 from tests import bruteforce
 from tests.compare import _norm, diff, rows_of_spark
-from tripmart.jobs import catalog, fares, flights, landed, rates, weather
+from tripmart.jobs import catalog, fares, flights, landed, rates, table, weather
+from tripmart.plans import loads
+from tripmart.sources.store import Warehouse
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -174,3 +176,40 @@ def test_refetch_list(spark, root, folder):
 def test_fare_request_coverage(spark, root, folder):
     d = f"{root}/{folder}"
     _check(fares.fare_request_coverage(spark, d), bruteforce.fare_request_coverage(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_side_outputs_hold_what_the_loads_set_aside(spark, root, folder):
+    d = f"{root}/{folder}"
+    store = Warehouse.for_session(spark).scoped("side")
+    loads.seed_flight_history(table(spark, d, "flight_info"), store.path("fi"))
+    loads.ingest_flights(table(spark, d, "flight_pages"), store.path("fi"), store.path("failed_pages"))
+    failed = {(r["run_ts"], r["offset"]) for r in bruteforce.page_walk(d) if r["state"] == "failed"}
+    got = {(r.run_ts, r.offset) for r in spark.read.parquet(store.path("failed_pages")).collect()} if failed else set()
+    assert got == failed
+
+    loads.seed_fare_history(table(spark, d, "flight_price"), store.path("fp"))
+    loads.ingest_fares(table(spark, d, "offer_responses"), store.path("fp"), store.path("set_aside_offers"))
+    unusable = {t["response_id"] for t in bruteforce.triage(d) if t["source"] == "offer_responses" and t["state"] != "ok"}
+    aside = spark.read.parquet(store.path("set_aside_offers"))
+    assert {r.response_id for r in aside.collect()} == unusable
+    assert {r.reason for r in aside.collect()} <= {"status", "malformed", "no_offers"}
+
+    loads.seed_weather_history(table(spark, d, "weather"), store.path("w"))
+    loads.ingest_weather(table(spark, d, "forecast_responses"), store.path("w"), store.path("weather_rejects"))
+    bad_rows = {(r["response_id"], r["pos"]) for r in bruteforce.weather_conformance(d) if not r["ok"]}
+    rows = spark.read.parquet(store.path("weather_rejects/rows")) if bad_rows else None
+    assert ({(r.response_id, r.pos) for r in rows.collect()} if rows else set()) == bad_rows
+    unusable_forecasts = set()
+    for r in bruteforce.load(d, "forecast_responses"):
+        body, valid = bruteforce.parsed(r["body"])
+        if r["status"] != 200 or not valid or not isinstance(body, dict) or not isinstance(body.get("daily"), list):
+            unusable_forecasts.add(r["response_id"])
+    responses = spark.read.parquet(store.path("weather_rejects/responses"))
+    assert {r.response_id for r in responses.collect()} == unusable_forecasts
+
+    loads.seed_rate_history(table(spark, d, "exchange_rate"), store.path("r"))
+    loads.ingest_rates(table(spark, d, "rate_responses"), store.path("r"), store.path("rate_rejects"))
+    rejected = Counter((r["response_id"], r["pos"], r["country"]) for r in bruteforce.rate_conformance(d) if not r["ok"])
+    got_rates = Counter((r.response_id, r.pos, r.country) for r in spark.read.parquet(store.path("rate_rejects")).collect())
+    assert got_rates == rejected
