@@ -301,3 +301,14 @@ def test_stream_with_a_run_split_over_micro_batches_equals_batch(spark, store):
     streamed = _rows(loads.read_flight_history(spark, hist))
     assert streamed == _rows(loads.read_flight_history(spark, batch_path))
     assert sum(streamed.values()) == 102
+
+
+def test_warehouse_follows_the_setting_then_the_shared_checkpoint_folder(spark):
+    from tripmart.sources.store import WAREHOUSE_CONF, warehouse_root
+    set_root = spark.conf.get(WAREHOUSE_CONF)
+    assert warehouse_root(spark) == set_root.rstrip("/")
+    spark.conf.unset(WAREHOUSE_CONF)
+    try:
+        assert warehouse_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/") + "/tripmart"
+    finally:
+        spark.conf.set(WAREHOUSE_CONF, set_root)
