@@ -303,12 +303,17 @@ def test_stream_with_a_run_split_over_micro_batches_equals_batch(spark, store):
     assert sum(streamed.values()) == 102
 
 
-def test_warehouse_follows_the_setting_then_the_shared_checkpoint_folder(spark):
+def test_warehouse_follows_the_setting_then_the_shared_checkpoint_folder(spark, tmp_path):
     from tripmart.sources.store import WAREHOUSE_CONF, warehouse_root
-    set_root = spark.conf.get(WAREHOUSE_CONF)
-    assert warehouse_root(spark) == set_root.rstrip("/")
-    spark.conf.unset(WAREHOUSE_CONF)
+    before = spark.conf.get(WAREHOUSE_CONF, None)
     try:
-        assert warehouse_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/") + "/tripmart"
+        spark.conf.set(WAREHOUSE_CONF, str(tmp_path / "wh"))
+        assert warehouse_root(spark) == str(tmp_path / "wh")
+        spark.conf.unset(WAREHOUSE_CONF)
+        ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        assert warehouse_root(spark) == ckpt.rstrip("/") + "/tripmart"
     finally:
-        spark.conf.set(WAREHOUSE_CONF, set_root)
+        if before:
+            spark.conf.set(WAREHOUSE_CONF, before)
+        else:
+            spark.conf.unset(WAREHOUSE_CONF)
