@@ -317,3 +317,21 @@ def test_warehouse_follows_the_setting_then_the_shared_checkpoint_folder(spark,
             spark.conf.set(WAREHOUSE_CONF, before)
         else:
             spark.conf.unset(WAREHOUSE_CONF)
+
+
+def test_flight_routes_origin_is_null_without_a_row_and_an_error_with_several(spark):
+    from tripmart.plans import marts
+    # Made-up board and coordinate rows.
+    board = spark.createDataFrame([("AA1", "10:00:00", "NRT", "JP", "2024-02-15")],
+                                  "flight_iata string, departure_sched_time string, city_code string, "
+                                  "country_code string, today string")
+    coords = spark.createDataFrame([("JP", "NRT", 35.7, 140.4)], "country_code string, city_code string, lat double, lon double")
+    row = marts.flight_routes(board, coords).first()
+    assert (row.arrival_lat, row.departure_lat, row.departure_lon) == (35.7, None, None)
+    two = coords.unionByName(spark.createDataFrame([("KR", "ICN", 37.46, 126.44), ("KR", "ICN", 37.5, 126.4)],
+                                                   coords.schema))
+    with pytest.raises(Exception):
+        marts.flight_routes(board, two).collect()
+    one = coords.unionByName(spark.createDataFrame([("KR", "ICN", 37.46, 126.44)], coords.schema))
+    row = marts.flight_routes(board, one).first()
+    assert (row.departure_lat, row.departure_lon) == (37.46, 126.44)
