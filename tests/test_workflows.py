@@ -141,3 +141,18 @@ def test_two_daily_runs_into_one_warehouse_equal_one_load_of_both(spark, root):
     stored_rates = spark.read.parquet(store.path("raw/exchange_rate")).select(*loads.EXCHANGE_RATE_COLUMNS)
     once_rates = spark.read.parquet(once.path("exchange_rate")).select(*loads.EXCHANGE_RATE_COLUMNS)
     assert _rows(stored_rates) == _rows(once_rates)
+
+
+def test_city_catalog_export_keeps_empty_text_and_null_apart(spark, root):
+    from tripmart.plans import catalog
+    from tripmart.sources.catalog import flatten_catalog
+    from tripmart.sources.csv_files import write_csv
+    rows = catalog.city_catalog(flatten_catalog(table(spark, f"{root}/odd", "catalog_pages")))
+    path = Warehouse.for_session(spark).scoped("export").path("city_catalog")
+    write_csv(rows, path)
+    lines = {r.value for r in spark.read.text(path).collect()}
+    assert "city_code,city_name,country_code,country_name,currency" in lines
+    unmatched = rows.where("country_name = ''").first()
+    null_currency = rows.where("currency is null").first()
+    assert any(x.startswith(f"{unmatched.city_code},") and x.endswith(',"",""') for x in lines)
+    assert any(x.startswith(f"{null_currency.city_code},") and x.endswith(",") for x in lines)
