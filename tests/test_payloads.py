@@ -213,3 +213,19 @@ def test_side_outputs_hold_what_the_loads_set_aside(spark, root, folder):
     rejected = Counter((r["response_id"], r["pos"], r["country"]) for r in bruteforce.rate_conformance(d) if not r["ok"])
     got_rates = Counter((r.response_id, r.pos, r.country) for r in spark.read.parquet(store.path("rate_rejects")).collect())
     assert got_rates == rejected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_fare_search_trend(spark, root, folder):
+    d = f"{root}/{folder}"
+    groups = {}
+    for r in bruteforce.flatten_offers(d):
+        if r["price"] is not None:
+            groups.setdefault((r["destination"], r["departure_date"], r["run_ts"]), []).append(r)
+    want = []
+    for (dest, day, run), rs in groups.items():
+        low = min(r["price"] for r in rs)
+        cheapest = min((r["flight_iata"] for r in rs if r["price"] == low), key=lambda f: (f is not None, f or ""))
+        want.append({"destination": dest, "departure_date": day, "run_ts": run, "min_price": low,
+                     "n_offers": len(rs), "cheapest_flight": cheapest})
+    _check(fares.fare_search_trend(spark, d), want)

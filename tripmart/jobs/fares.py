@@ -60,3 +60,8 @@ def fare_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare keys stored with more than one price."""
     return reports.fare_conflicts(table(spark, data_dir, "flight_price"))
+
+
+def fare_search_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest offered fare of every run's search per destination and departure date."""
+    return reports.fare_search_trend(flatten_offer_responses(table(spark, data_dir, "offer_responses")))

@@ -247,6 +247,7 @@ __all__ = [
     "fare_conflicts",
     "fare_per_key",
     "fare_request_coverage",
+    "fare_search_trend",
     "flight_changes",
     "flight_history_distinct",
     "flight_profile",
@@ -317,3 +318,19 @@ def rate_revisions(rates: DataFrame) -> DataFrame:
         F.max("__last").alias("last_created"),
     )
     return per_key.where(F.col("n_versions") > 1)
+
+
+def fare_search_trend(offers: DataFrame) -> DataFrame:
+    """Per destination, departure date and run: the lowest offered fare of that run's search.
+
+    The fare history keeps only the first price seen for a flight; this report keeps
+    every search, so price movement before departure stays visible. n_offers counts the
+    offers with a price; cheapest_flight is the smallest flight code at the lowest price.
+    Searches without a priced offer do not appear.
+    """
+    priced = offers.where(F.col("price").isNotNull())
+    return priced.groupBy("destination", "departure_date", "run_ts").agg(
+        F.min("price").alias("min_price"),
+        F.count(F.lit(1)).alias("n_offers"),
+        F.min(F.struct("price", "flight_iata")).getField("flight_iata").alias("cheapest_flight"),
+    )
