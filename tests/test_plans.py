@@ -32,7 +32,8 @@ READ_ONLY_JOBS = [
     rates.rate_history_latest, rates.rate_history_series, weather.flatten_forecast, weather.weather_conformance,
     weather.weather_history_latest, weather.weather_calendar, weather.weather_requests, catalog.flatten_catalog,
     catalog.catalog_distincts, catalog.catalog_profile, landed.response_triage, landed.refetch_list,
-    landed.location_gaps, landed.dimension_duplicates,
+    landed.location_gaps, landed.dimension_duplicates, fares.fare_conflicts, fares.fare_search_trend,
+    weather.forecast_revisions, rates.rate_revisions,
 ]
 
 
