@@ -32,7 +32,8 @@ def _added(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """The values of the single long column ``fingerprint`` that occur more than once, with their ``count``."""
-    quotient_bits = max(1, ceil(log2(max(fingerprints.count(), 1) / REMAINDERS)) if fingerprints.count() else 1)
+    rows = fingerprints.count()
+    quotient_bits = max(1, ceil(log2(rows / REMAINDERS))) if rows else 1
     shift = np.uint64(64 - quotient_bits)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

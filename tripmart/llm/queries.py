@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import bpe, exact_dedup, language, mixing, quality, simhash
+from tripmart.llm import bpe, exact_dedup, language, lines, mixing, neighbours, passages, quality, repeats, simhash
 from tripmart.llm.shared import held_out
 from tripmart.sources.tables import table_path
 
@@ -60,3 +60,24 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources takes of every document."""
     return mixing.mix(_table(spark, data_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere too."""
+    cut = repeats.without_repeats(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds."""
+    return passages.without_repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return neighbours.search(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly match an earlier line."""
+    return lines.without_similar_lines(_table(spark, data_dir, "documents"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,3 +44,23 @@ def slices(sizes: Sequence[int], most: int) -> Iterator[slice]:
         total += size
     if start < len(sizes):
         yield slice(start, len(sizes))
+
+
+def in_paired_parts(rows: DataFrame, keys: list[str], spread: str, most: int) -> DataFrame:
+    """Prepares groups whose rows must all meet, so that no task holds a whole large group.
+
+    Each group of ``keys`` is cut into parts of about ``most`` rows by a hash of the
+    column ``spread``. A row is repeated for every part, its own included, so that
+    grouping by ``keys``, ``low_part`` and ``high_part`` brings each pair of parts together.
+    ``keys`` must have a bounded number of values, whose counts form a small table.
+    """
+    parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / most).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64(spread), F.col("parts")).cast("int")
+    return (rows.join(parts, keys).withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+            .withColumn("low_part", F.least("own", "other")).withColumn("high_part", F.greatest("own", "other"))
+            .drop("parts", "own", "other"))
+
+
+def group_bits(rows: int, per_group: int) -> int:
+    """How many leading bits of a hash cut ``rows`` into groups of about ``per_group`` (16 at most)."""
+    return min(16, max(1, ceil(log2(max(rows, 1) / per_group)))) if rows > per_group else 1

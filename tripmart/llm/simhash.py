@@ -11,7 +11,6 @@ bits are further apart than r are skipped.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.shared import stored
+from tripmart.llm.shared import group_bits, in_paired_parts, stored
 
 GROUP_ROWS = 1_000  # fingerprints compared with each other, on average
 TILE_ROWS = 1_024
-TASK_ROWS = 16_384  # larger groups are cut into parts of this size, compared pair by pair
+TASK_ROWS = 16_384  # larger groups are cut into parts of this size
 HASHES = 200_000  # shingle hashes whose bits are counted at once
 
 
@@ -78,15 +77,11 @@ def near_links(nodes: DataFrame, radius: int) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``radius`` bits. ``nodes`` has (node, fingerprint)."""
     bands = radius + 1
     width = 64 // bands
-    bits = min(width, max(0, ceil(log2(max(nodes.count(), 1) / GROUP_ROWS))))
-    values = [F.struct(F.lit(k).alias("band"), F.shiftrightunsigned("fingerprint", 64 - k * width - bits).bitwiseAND((1 << bits) - 1).alias("value"))
-              if bits else F.struct(F.lit(k).alias("band"), F.lit(0).cast("long").alias("value")) for k in range(bands if bits else 1)]
-    keyed = nodes.select("node", "fingerprint", F.explode(F.array(*values)).alias("key")).select("node", "fingerprint", "key.*")
-    # At most bands * 2^bits groups. A large one is cut into parts, and each pair of parts is compared by a task of its own.
-    parts = keyed.groupBy("band", "value").agg(F.ceil(F.count("*") / TASK_ROWS).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
-    dealt = (keyed.join(parts, ["band", "value"]).withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-             .select("node", "fingerprint", "band", "value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    bits = min(width, group_bits(nodes.count(), GROUP_ROWS))  # leading bits of each band that make a group
+    keys = [F.struct(F.lit(k).alias("band"), F.shiftrightunsigned("fingerprint", 64 - k * width - bits).bitwiseAND((1 << bits) - 1).alias("value"))
+            for k in range(bands)]
+    keyed = nodes.select("node", "fingerprint", F.explode(F.array(*keys)).alias("key")).select("node", "fingerprint", "key.*")
+    dealt = in_paired_parts(keyed, ["band", "value"], "fingerprint", TASK_ROWS)
 
     def compare(group: pa.Table) -> pa.Table:
         node = group["node"].to_numpy()
@@ -94,7 +89,7 @@ def near_links(nodes: DataFrame, radius: int) -> DataFrame:
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": node[a], "b": node[b]})
 
-    return dealt.groupBy("band", "value", "low", "high").applyInArrow(compare, "a long, b long")
+    return dealt.groupBy("band", "value", "low_part", "high_part").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
