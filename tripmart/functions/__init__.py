@@ -8,6 +8,7 @@ from tripmart.functions.text import (
     decimal_half_up,
     flight_code,
     grouped_number,
+    plain_number,
     name_token,
     strip_breaks,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "epoch_day",
     "flight_code",
     "grouped_number",
+    "plain_number",
     "iso_day",
     "name_token",
     "on_day",

@@ -23,9 +23,14 @@ def name_token(c: Column, i: int) -> Column:
     return F.get(F.regexp_extract_all(c, F.lit(_TOKEN), 0), i)
 
 
+def plain_number(c: Column) -> Column:
+    """Plain decimal text as a double; NULL for anything else, such as NaN, Infinity or 1.5d."""
+    return F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), c.try_cast("double"))
+
+
 def grouped_number(c: Column) -> Column:
     """Text with thousands commas read as a double; NULL when empty or not a number."""
-    return F.regexp_replace(c, ",", "").try_cast("double")
+    return plain_number(F.regexp_replace(c, ",", ""))
 
 
 def decimal_half_up(c: Column) -> Column:

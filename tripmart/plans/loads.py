@@ -29,6 +29,7 @@ from tripmart.sources.forecasts import flatten_parsed_forecasts, parse_forecasts
 from tripmart.sources.offers import flatten_parsed_offers, parse_offers, set_aside_offers
 from tripmart.sources.rates import CURRENCY_ALIASES, rate_snapshot_scan
 from tripmart.sources.store import (
+    append_missing,
     append_table,
     drop_materialized,
     materialize,
@@ -166,7 +167,7 @@ def ingest_flights(pages: DataFrame, history_path: str, failed_path: str | None
     if failed_path is not None:
         # Two outputs read the walk; keeping it for this load parses the pages once.
         walked = walked.persist(StorageLevel.MEMORY_AND_DISK)
-        append_table(walked.where(F.col("state") == "failed").drop("data"), failed_path)
+        append_missing(walked.where(F.col("state") == "failed").drop("data"), failed_path)
     batch, batch_path = materialize(flight_batch(flatten_walk(walked)), history_path)
     walked.unpersist()
     history = history_near_batch(spark, history_path, FLIGHT_INFO_STORED, batch)
@@ -200,7 +201,7 @@ def ingest_fares(responses: DataFrame, history_path: str, failed_path: str | Non
     if failed_path is not None:
         # Two outputs read the parsed responses; keeping them for this load parses once.
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-        append_table(set_aside_offers(parsed), failed_path)
+        append_missing(set_aside_offers(parsed), failed_path)
     batch, batch_path = materialize(fare_batch(flatten_parsed_offers(parsed)), history_path)
     parsed.unpersist()
     history = history_near_batch(spark, history_path, FLIGHT_PRICE_STORED, batch)
@@ -308,7 +309,7 @@ def ingest_rates(responses: DataFrame, history_path: str, rejects_path: str | No
         marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
     good, rejected = _rate_rows(marked)
     if rejects_path is not None:
-        append_table(rejected, rejects_path)
+        append_missing(rejected, rejects_path)
     upsert_latest(good, history_path, EXCHANGE_RATE_STORED, RATE_KEY, rate_version_order(), RATE_PARTITION)
     marked.unpersist()
 
@@ -350,7 +351,7 @@ def ingest_weather(responses: DataFrame, history_path: str, rejects_path: str |
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     good, rejected = _weather_rows(parsed)
     if rejects_path is not None:
-        append_table(rejected, f"{rejects_path}/rows")
-        append_table(set_aside_forecasts(parsed), f"{rejects_path}/responses")
+        append_missing(rejected, f"{rejects_path}/rows")
+        append_missing(set_aside_forecasts(parsed), f"{rejects_path}/responses")
     upsert_latest(good, history_path, WEATHER_STORED, WEATHER_KEY, weather_version_order(), WEATHER_PARTITION)
     parsed.unpersist()

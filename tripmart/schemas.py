@@ -153,6 +153,7 @@ TABLES: dict[str, T.StructType] = {
 }
 
 # ---------------------------------------------------------------- JSON payloads
+# Elements of the payload arrays. All leaves are text, so that a value of another type never invalidates its row.
 
 _STR = T.StringType()
 
@@ -167,12 +168,6 @@ FLIGHT_ELEMENT = _struct(
     arrival=_struct(iata=_STR, airport=_STR, scheduled=_STR),
 )
 
-FLIGHT_PAGE_PAYLOAD = _struct(
-    pagination=_struct(total=T.LongType()),
-    data=T.ArrayType(FLIGHT_ELEMENT),
-    **{CORRUPT: _STR},
-)
-
 OFFER_ELEMENT = _struct(
     itineraries=T.ArrayType(_struct(
         segments=T.ArrayType(_struct(
@@ -183,28 +178,18 @@ OFFER_ELEMENT = _struct(
         fareDetailsBySegment=T.ArrayType(_struct(cabin=_STR)))),
 )
 
-OFFER_PAYLOAD = _struct(data=T.ArrayType(OFFER_ELEMENT), **{CORRUPT: _STR})
-
 RATE_QUOTES = T.ArrayType(_struct(cur_nm=_STR, deal_bas_r=_STR))
 
 FORECAST_DAY = _struct(
-    dt=T.LongType(),
+    dt=_STR,
     weather=T.ArrayType(_struct(main=_STR)),
-    temp=_struct(max=T.DoubleType(), min=T.DoubleType()),
-    rain=T.DoubleType(),
+    temp=_struct(max=_STR, min=_STR),
+    rain=_STR,
 )
 
-FORECAST_PAYLOAD = _struct(daily=T.ArrayType(FORECAST_DAY), **{CORRUPT: _STR})
-
 CATALOG_ELEMENT = _struct(
     airport_name=_STR, iata_code=_STR, city_iata_code=_STR, city_name=_STR,
     country_iso2=_STR, country_name=_STR, currency_name=_STR,
 )
 
-CATALOG_PAYLOAD = _struct(
-    pagination=_struct(total=T.LongType()),
-    data=T.ArrayType(CATALOG_ELEMENT),
-    **{CORRUPT: _STR},
-)
-
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators import first_per_key
-from tripmart.schemas import CATALOG_PAYLOAD, CORRUPT, JSON_OPTIONS
+from tripmart.schemas import CATALOG_ELEMENT
+from tripmart.sources.payloads import parsed_items, raw_items
 
 AIRPORTS, CITIES, COUNTRIES = "airports", "cities", "countries"
 
@@ -17,12 +18,12 @@ def usable_catalog_pages(pages: DataFrame) -> DataFrame:
     Usable: status 200 and a body with a ``data`` array; ties go to the greater
     response_id, and pages whose offset is at least ``pagination.total`` are ignored.
     """
-    j = F.from_json(F.col("body"), CATALOG_PAYLOAD, JSON_OPTIONS)
-    parsed = pages.select("kind", "offset", "response_id", "status", "fetched_at", j.alias("j"))
-    usable = parsed.where((F.col("status") == 200) & F.col("j.data").isNotNull() & F.col(f"j.{CORRUPT}").isNull())
+    total = F.get_json_object("body", "$.pagination.total").try_cast("long")
+    parsed = pages.select("kind", "offset", "response_id", "status", "fetched_at", raw_items(F.col("body"), "data").alias("items"), total.alias("total"))
+    usable = parsed.where((F.col("status") == 200) & F.col("items").isNotNull())
     chosen = first_per_key(usable, ["kind", "offset"], [F.col("fetched_at").desc(), F.col("response_id").desc()])
-    within = F.coalesce(F.col("offset") < F.col("j.pagination.total"), F.lit(True))
-    return chosen.where(within).select("kind", "offset", F.col("j.data").alias("data"))
+    within = F.coalesce(F.col("offset") < F.col("total"), F.lit(True))
+    return chosen.where(within).select("kind", "offset", parsed_items(F.col("items"), CATALOG_ELEMENT).alias("data"))
 
 
 def flatten_catalog(pages: DataFrame) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A quoted CSV field, with quotes inside it doubled.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+from tripmart.functions import plain_number
 
 # CSV options shared by every writer and reader here: quotes inside values are doubled,
 # padding spaces are kept, NULL is an empty field.
@@ -38,7 +37,8 @@ class CsvFormatError(ValueError):
 
 def field_count(line: Column) -> Column:
     """Number of comma-separated fields of a CSV line, commas inside quotes not counted."""
-    return F.size(F.split(F.regexp_replace(line, _QUOTED_FIELD, ""), ",", -1))
+    unescaped = F.replace(line, F.lit('""'), F.lit(""))
+    return F.size(F.split(F.regexp_replace(unescaped, '"[^"]*"', ""), ",", -1))
 
 
 def wall_clock_text(c: Column) -> Column:
@@ -64,22 +64,29 @@ def _data_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
 def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType, examples: int = 5) -> DataFrame:
     """Reads a CSV file with a header, failing on any malformed line.
 
-    Every data line must hold exactly ``len(schema)`` fields, and every non-empty value
+    The header must name the schema's columns in order. Every data line must hold exactly ``len(schema)`` fields, and every non-empty value
     of a non-string column must convert to its type; otherwise ``CsvFormatError`` is
     raised, listing a few offending lines. Values are kept exactly (padding, quotes,
     apostrophes, Unicode); an empty field reads as NULL.
     """
     names = schema.fieldNames()
     header = ",".join(names)
-    data = _data_lines(spark, path, header)
+    unquoted = F.replace("line", F.lit('"'), F.lit(""))
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    if lines.where(unquoted == header).isEmpty():
+        raise CsvFormatError(f"{path}: no header line {header!r}")
+    data = lines.where(unquoted != header)
     bad_count = data.where(field_count(F.col("line")) != len(names))
     bad = [r.line for r in bad_count.limit(examples).collect()]
     if bad:
         raise CsvFormatError(f"{path}: lines without {len(names)} fields, e.g. {bad!r}")
     raw = data.select(_split_fields(data, names).alias("r")).select("r.*")
-    typed = raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) if f.dataType != T.StringType()
-                         else F.col(f.name) for f in schema.fields])
-    checks = [(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull())
+
+    def value(f: T.StructField) -> Column:
+        return plain_number(F.col(f.name)) if f.dataType == T.DoubleType() else F.col(f.name).try_cast(f.dataType)
+
+    typed = raw.select(*[value(f).alias(f.name) for f in schema.fields])
+    checks = [(F.col(f.name).isNotNull() & value(f).isNull())
               for f in schema.fields if f.dataType != T.StringType()]
     if checks:
         bad_values = raw.where(F.greatest(*[c.cast("int") for c in checks], F.lit(0)) > 0)

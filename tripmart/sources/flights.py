@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import iso_day, wall_clock
 from tripmart.operators import first_n_per_key, first_per_key
-from tripmart.schemas import CORRUPT, FLIGHT_PAGE_PAYLOAD, JSON_OPTIONS
+from tripmart.schemas import FLIGHT_ELEMENT
+from tripmart.sources.payloads import parsed_items, raw_items
 
 PAGE_SIZE = 100
 ORIGIN = "ICN"
@@ -32,14 +33,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``usable``: status 200 and a JSON object whose ``data`` is an array (empty allowed).
     Only the flight fields the jobs use are materialised from each page.
     """
-    j = F.from_json(F.col("body"), FLIGHT_PAGE_PAYLOAD, JSON_OPTIONS)
     # Every attempt belongs to a run; stating it lets both branches of the walk share one
     # parse and one shuffle of the pages.
     attempts = pages.where(F.col("run_ts").isNotNull() & F.col("offset").isNotNull())
-    parsed = attempts.select("run_ts", "offset", "response_id", "status", "fetched_at", j.alias("j"))
-    usable = ((F.col("status") == 200) & F.col("j.data").isNotNull() & F.col(f"j.{CORRUPT}").isNull())
+    parsed = attempts.select("run_ts", "offset", "response_id", "status", "fetched_at",
+                             F.when(F.col("status") == 200, raw_items(F.col("body"), "data")).alias("items"))
     return parsed.select("run_ts", "offset", "response_id", "status", "fetched_at",
-                         F.coalesce(usable, F.lit(False)).alias("usable"), F.col("j.data").alias("data"))
+                         F.col("items").isNotNull().alias("usable"), parsed_items(F.col("items"), FLIGHT_ELEMENT).alias("data"))
 
 
 def walk_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -132,6 +132,14 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     clustered(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
+def append_missing(df: DataFrame, path: str) -> None:
+    """Appends the rows of ``df`` that the table lacks, so that a rerun adds nothing (NULLs equal NULLs)."""
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        df = df.exceptAll(read_stored(spark, path, df.schema))
+    append_table(df, path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Rewrites only the partitions present in ``df``; other partitions stay as they are."""
     (clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
