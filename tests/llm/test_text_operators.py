@@ -81,7 +81,7 @@ def test_tokens_of_random_text_equal_the_library():
     for alphabet in ("aab ", " \n\t\x0b\x1c\x85  x", "the in'sdlv", "éèñ日本한🎉", "=-_*.#", "0123²Ⅷ"):
         for _ in range(300):
             text = "".join(pick.choices(alphabet, k=pick.randint(0, 60)))
-            assert list(mine.encode(text)) == library.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(mine.encode(text), np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_repeated_bytes(docs, texts):

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 # The split pattern of byte-level BPE: contractions, words, numbers, other signs, white space.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-KEPT_WORDS = 200_000  # encodings of recent words, and as many pair checks, that a worker remembers
+KEPT_WORDS = 800_000  # encodings of recent words, and as many pair checks, that a worker remembers
 KEPT_LENGTH = 40
 DECODE_TOKENS = 1_000_000  # tokens decoded at once
 
@@ -81,7 +81,7 @@ class Tokenizer:
             self.automaton.add_word(t, i)
         self.automaton.make_automaton()
         self.shorter = [next((ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in ids), None) for t in self.text]
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
@@ -139,27 +139,27 @@ class Tokenizer:
                 last = tokens[-1] if tokens else None
         return tokens
 
-    def _encode_pieces(self, text: str) -> list[int]:
-        tokens: list[int] = []
+    def _encode_pieces(self, text: str) -> bytes:
+        tokens = array("I")
         for piece in SPLIT.findall(text):
-            tokens += self.encode_piece(piece.encode().decode("latin-1"))
-        return tokens
+            tokens.extend(self.encode_piece(piece.encode().decode("latin-1")))
+        return tokens.tobytes()
 
-    def encode(self, text: str) -> array:
-        """The token ids of ``text``; special tokens written out in it count as such.
+    def encode(self, text: str) -> bytes:
+        """The token ids of ``text``, as unsigned 32-bit integers; special tokens written out in it count as such.
 
         The split pattern never joins white space to a character before it, so the text
         is cut before such blanks first, and the encodings of frequent words are looked up.
         """
-        ids, known = array("I"), self.words
+        ids, known = bytearray(), self.words
         for part in self.special_split.split(text) if self.special_split else [text]:
             if part in self.special:
-                ids.append(self.special[part])
+                ids += array("I", [self.special[part]]).tobytes()
                 continue
             first, *words = part.split(" ")
             pending = first  # text since the last cut
             if first and not first[-1].isspace():
-                ids.extend(self._encode_pieces(first))
+                ids += self._encode_pieces(first)
                 pending = ""
             for word in words:
                 tokens = None if pending else known.get(word)
@@ -172,9 +172,9 @@ class Tokenizer:
                         if len(known) >= KEPT_WORDS:
                             known.clear()
                         known[word] = tokens
-                ids.extend(tokens)
-            ids.extend(self._encode_pieces(pending))
-        return ids
+                ids += tokens
+            ids += self._encode_pieces(pending)
+        return bytes(ids)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of ``ids``, gathered from the byte array."""
@@ -210,7 +210,7 @@ def encoder(vocabulary: str) -> Callable[[Column], Column]:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         to_ids = _tokenizer(file_text).encode
-        return pa.array((np.asarray(to_ids(t.as_py() or ""), "<u4").tobytes() for t in texts), pa.binary(), size=len(texts))
+        return pa.array((np.frombuffer(to_ids(t.as_py() or ""), np.uint32).astype("<u4").tobytes() for t in texts), pa.binary(), size=len(texts))
 
     return encode
 
