@@ -8,40 +8,42 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.shared import stored
+from tripmart.llm.shared import slices, stored
 
+BATCH_BYTES = 4_000_000  # text whose runs are handed on at once
 LONGEST = 20  # words; longer sentences are cut into parts of this length
-_WORD = re.compile(r"\S+\s*|^\s+")
+# Words that end no sentence and no line, then one more word with the white space after it.
+_SENTENCE = re.compile(r"(?:\A\s+)?(?:\S++(?<![.!?])[^\S\n]++(?=\S)){0,%d}+\S++\s*+" % (LONGEST - 1))
 
 
 def sentences(text: str) -> list[str]:
     """Cuts ``text`` after sentence ends and line ends; the parts joined give the text again."""
-    out, start, words, at = [], 0, 0, 0
-    for found in _WORD.finditer(text):
-        word, at = found[0], found.end()
-        words += 1
-        if words == LONGEST or "\n" in word or word.rstrip()[-1:] in (".", "!", "?"):
-            out.append(text[start:at])
-            start, words = at, 0
-    return [*out, text[start:]] if start < len(text) else out
+    return _SENTENCE.findall(text) or ([text] if text else [])
 
 
 def sentence_runs(parts: list[str], least_sentences: int, least_words: int) -> Iterator[tuple[bytes, int, int]]:
     """For each sentence, the shortest run from there that is long enough: (hash, first sentence, sentence after the last)."""
     words = [p.split() for p in parts]
     text = [" ".join(w) for w in words]
-    upto = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(int)
-    ends = np.maximum(np.searchsorted(upto, upto[:-1] + least_words), np.arange(len(parts)) + least_sentences).tolist()
-    for first, end in enumerate(ends):
-        if end <= len(parts) and words[first]:
+    end = size = 0
+    for first, own in enumerate(words):
+        while end < len(parts) and (size < least_words or end < first + least_sentences):
+            size += len(words[end])
+            end += 1
+        if size < least_words or end < first + least_sentences:
+            return
+        if own:
             yield xxhash.xxh3_128_digest(" ".join(text[first:end])), first, end
+        size -= len(own)
 
 
 def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_sentences: int = 2,
@@ -59,12 +61,13 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, t in zip(batch["doc_id"], batch["text"], strict=True):
-                found = list(sentence_runs(sentences(t.as_py() or ""), least_sentences, least_words))
-                if found:
-                    hashes, first, end = zip(*found, strict=True)
-                    yield pa.record_batch({"hash": pa.array(hashes, pa.binary()), "doc_id": pa.repeat(doc, len(found)),
-                                           "first": pa.array(first, pa.int32()), "end": pa.array(end, pa.int32())})
+            for part in slices(pc.binary_length(batch["text"]).fill_null(0).to_pylist(), BATCH_BYTES):
+                rows = batch.slice(part.start, part.stop - part.start)
+                found = [list(sentence_runs(sentences(t or ""), least_sentences, least_words)) for t in rows["text"].to_pylist()]
+                hashes, first, end = zip(*chain.from_iterable(found), strict=True) if any(found) else ((), (), ())
+                docs_of_runs = rows["doc_id"].take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
+                yield pa.record_batch({"hash": pa.array(hashes, pa.binary()), "doc_id": docs_of_runs,
+                                       "first": pa.array(first, pa.int32()), "end": pa.array(end, pa.int32())})
 
     runs = stored(rows.where("doc_id is not null").mapInArrow(hashed, f"hash binary, doc_id {id_type}, first int, end int"))
     earliest = (runs.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "first")).alias("earliest"))
