@@ -10,7 +10,7 @@ from tripmart.jobs import fares, flights, rates, table, weather
 from tripmart.plans import loads, marts, staging, workflows
 from tripmart.schemas import FLIGHT_INFO, FLIGHT_PRICE
 from tripmart.sources.flights import FLIGHT_COLUMNS
-from tripmart.sources.store import Warehouse
+from tripmart.sources.store import WAREHOUSE_CONF, Warehouse
 
 
 def _rows(df):
@@ -143,6 +143,33 @@ def test_two_daily_runs_into_one_warehouse_equal_one_load_of_both(spark, root):
     assert _rows(stored_rates) == _rows(once_rates)
 
 
+def test_jobs_find_the_tables_of_earlier_runs_in_a_named_warehouse(spark, root, tmp_path):
+    d = f"{root}/odd"
+    before = spark.conf.get(WAREHOUSE_CONF, None)
+    spark.conf.set(WAREHOUSE_CONF, str(tmp_path))
+    try:
+        loaded = _rows(rates.rate_ingest(spark, d))
+        files = set(tmp_path.glob("raw/exchange_rate/*/*.parquet"))
+        assert files and _rows(rates.rate_ingest(spark, d)) == loaded
+        built = _rows(flights.city_coordinates(spark, d))
+        assert built and _rows(flights.city_coordinates(spark, f"{root}/sf0.01")) == built
+        assert {p.name for p in tmp_path.iterdir()} == {"raw", "quarantine", "analytics"}
+    finally:
+        if before is None:
+            spark.conf.unset(WAREHOUSE_CONF)
+        else:
+            spark.conf.set(WAREHOUSE_CONF, before)
+
+
+def test_upsert_keeps_other_rows_of_the_partitions_between_and_without_a_date(spark):
+    # Made-up rates: the batch touches the first and last day and rows without a day.
+    rows = [("2024-01-01", "A"), ("2024-01-02", "A"), ("2024-01-03", "A"), (None, "A")]
+    stored = spark.createDataFrame(rows, "day string, name string")
+    batch = spark.createDataFrame([("2024-01-01", "B"), ("2024-01-03", "B"), (None, "B")], "day string, name string")
+    assert _rows(loads.touched_partitions(stored, batch, "day")) == Counter([rows[0], rows[2], rows[3]])
+    assert loads.touched_partitions(stored, batch.limit(0), "day").isEmpty()
+
+
 def test_city_catalog_export_keeps_empty_text_and_null_apart(spark, root):
     from tripmart.plans import catalog
     from tripmart.sources.catalog import flatten_catalog

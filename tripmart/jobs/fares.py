@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.jobs import run_store, table
+from tripmart.jobs import import_history, run_store, table
 from tripmart.plans import loads, reports, staging
 from tripmart.sources import flights as feed
 from tripmart.sources.offers import flatten_offers as flatten_offer_responses
@@ -24,7 +24,7 @@ def fare_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the landed fare searches into the fare history; returns the history after the load."""
     store = run_store(spark, "fare_ingest")
-    loads.seed_fare_history(table(spark, data_dir, "flight_price"), store.path("raw/flight_price"))
+    import_history(store, "raw/flight_price", table(spark, data_dir, "flight_price"), loads.seed_fare_history)
     loads.ingest_fares(table(spark, data_dir, "offer_responses"), store.path("raw/flight_price"),
                        store.path("quarantine/offer_responses"))
     return loads.read_fare_history(spark, store.path("raw/flight_price"))

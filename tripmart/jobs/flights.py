@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.jobs import business_day, run_store, table
+from tripmart.jobs import business_day, import_history, run_store, table
 from tripmart.plans import loads, marts, reports, workflows
 from tripmart.sources import flights as feed
 from tripmart.sources.store import write_and_read
@@ -38,7 +38,7 @@ def flight_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seeded_flight_store(spark: SparkSession, data_dir: str, job: str):
     store = run_store(spark, job)
-    loads.seed_flight_history(table(spark, data_dir, "flight_info"), store.path("raw/flight_info"))
+    import_history(store, "raw/flight_info", table(spark, data_dir, "flight_info"), loads.seed_flight_history)
     return store
 
 
@@ -166,7 +166,7 @@ def flights_daily_refresh(spark: SparkSession, data_dir: str, as_of: str | None
     """The daily flights workflow over the data folder's landed responses and histories."""
     as_of = business_day(spark, as_of)
     store = _seeded_flight_store(spark, data_dir, "flights_daily_refresh")
-    loads.seed_fare_history(table(spark, data_dir, "flight_price"), store.path("raw/flight_price"))
+    import_history(store, "raw/flight_price", table(spark, data_dir, "flight_price"), loads.seed_fare_history)
     return workflows.flights_daily_refresh(
         spark, store, table(spark, data_dir, "flight_pages"), table(spark, data_dir, "offer_responses"),
         table(spark, data_dir, "country_city_code"), table(spark, data_dir, "lat_lon_info"), as_of)

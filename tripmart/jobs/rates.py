@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.jobs import run_store, table
+from tripmart.jobs import import_history, run_store, table
 from tripmart.plans import loads, marts, reports, workflows
 from tripmart.schemas import EXCHANGE_RATE
 from tripmart.sources.rates import rate_snapshot_scan as scan_snapshots
@@ -30,7 +30,7 @@ def rate_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seeded_rate_store(spark: SparkSession, data_dir: str, job: str):
     store = run_store(spark, job)
-    loads.seed_rate_history(table(spark, data_dir, "exchange_rate"), store.path("raw/exchange_rate"))
+    import_history(store, "raw/exchange_rate", table(spark, data_dir, "exchange_rate"), loads.seed_rate_history)
     return store
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.jobs import business_day, run_store, table
+from tripmart.jobs import business_day, import_history, run_store, table
 from tripmart.plans import loads, marts, reports, workflows
 from tripmart.schemas import WEATHER
 from tripmart.sources import forecasts
@@ -30,7 +30,7 @@ def weather_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seeded_weather_store(spark: SparkSession, data_dir: str, job: str):
     store = run_store(spark, job)
-    loads.seed_weather_history(table(spark, data_dir, "weather"), store.path("raw/weather"))
+    import_history(store, "raw/weather", table(spark, data_dir, "weather"), loads.seed_weather_history)
     return store
 
 

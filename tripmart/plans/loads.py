@@ -62,11 +62,6 @@ RATE_PARTITION = "exchange_date"
 WEATHER_PARTITION = "weather_date"
 
 
-# A batch touching more partitions than this is matched against the stored table with
-# a semi join instead of a list of partition values.
-MAX_LISTED_PARTITIONS = 10_000
-
-
 def with_departure_day(df: DataFrame) -> DataFrame:
     """Adds the stored histories' partition column: the calendar day of departure_sched_time."""
     return df.withColumn(DEPARTURE_DAY, F.to_date(F.col("departure_sched_time")))
@@ -112,33 +107,22 @@ def history_near_batch(spark: SparkSession, path: str, stored_schema: T.StructTy
     """The stored rows whose departure day is one of the batch's, read by partition pruning.
 
     Exact for matching on departure_sched_time: equal departures fall on the same day,
-    and a NULL departure lives in the NULL partition, which is read when the batch has
-    one. A batch spans few days, so their list is small; beyond
-    ``MAX_LISTED_PARTITIONS`` days the whole history is read and the key semi join alone
-    narrows it.
+    and a NULL departure lives in the NULL partition.
     """
-    stored = read_stored(spark, path, stored_schema)
-    days = [r[0] for r in batch.select(F.to_date(F.col("departure_sched_time"))).distinct()
-            .limit(MAX_LISTED_PARTITIONS + 1).collect()]
-    if len(days) > MAX_LISTED_PARTITIONS:
-        return stored
-    known = [d for d in days if d is not None]
-    keep = F.col(DEPARTURE_DAY).isin(known) if known else F.lit(False)
-    if len(known) < len(days):
-        keep = keep | F.col(DEPARTURE_DAY).isNull()
-    return stored.where(keep)
+    days = batch.select(F.to_date(F.col("departure_sched_time")).alias(DEPARTURE_DAY))
+    return touched_partitions(read_stored(spark, path, stored_schema), days, DEPARTURE_DAY)
 
 
 def touched_partitions(stored: DataFrame, batch: DataFrame, partition: str) -> DataFrame:
-    """The stored rows in partitions that ``batch`` touches, read by partition pruning.
+    """The stored rows in partitions that ``batch`` touches; NULL is a partition like any other.
 
-    The partition values of a batch are few (its dates), so they are listed and become
-    a static partition filter; beyond ``MAX_LISTED_PARTITIONS`` a semi join is used.
+    The batch's least and greatest value become a static partition filter, so that only
+    this range is read. A semi join then leaves out the values between that the batch lacks.
     """
-    values = [r[0] for r in batch.select(partition).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()]
-    if len(values) <= MAX_LISTED_PARTITIONS:
-        return stored.where(F.col(partition).isin(values)) if values else stored.limit(0)
-    return stored.join(batch.select(partition).distinct(), partition, "left_semi")
+    values = batch.select(F.col(partition).alias("__touched"))
+    low, high = values.agg(F.min("__touched"), F.max("__touched")).first()
+    in_range = F.col(partition).isNull() | F.col(partition).between(F.lit(low), F.lit(high))
+    return stored.where(in_range).join(values.distinct(), F.col(partition).eqNullSafe(F.col("__touched")), "left_semi")
 
 
 # ---------------------------------------------------------------- flights

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 WAREHOUSE_CONF = "spark.tripmart.warehouse"
+SCRATCH_CONF = "spark.tripmart.scratch"  # the temporary folder of a local session without a warehouse
 
 
 def _context(spark: SparkSession):
@@ -75,8 +76,8 @@ def warehouse_root(spark: SparkSession) -> str:
     if ckpt:
         return ckpt.rstrip("/") + "/tripmart"
     if str(spark.conf.get("spark.master", "")).startswith("local"):
-        root = tempfile.mkdtemp(prefix="tripmart-")
-        spark.conf.set(WAREHOUSE_CONF, root)
+        root = spark.conf.get(SCRATCH_CONF, None) or tempfile.mkdtemp(prefix="tripmart-")
+        spark.conf.set(SCRATCH_CONF, root)
         return root
     raise RuntimeError(f"set {WAREHOUSE_CONF} or spark.checkpoint.dir to a folder shared by the cluster")
 

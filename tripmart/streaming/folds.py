@@ -27,10 +27,6 @@ from tripmart.schemas import FLIGHT_PAGES, FORECAST_RESPONSES, OFFER_RESPONSES,
 
 Fold = Callable[[DataFrame, int], None]
 
-# A micro-batch touching more runs than this is matched against the landing folder
-# with a semi join instead of a list of run times.
-MAX_LISTED_RUNS = 10_000
-
 
 def run_stream(spark: SparkSession, landing_path: str, schema: T.StructType, fold: Fold, checkpoint: str,
                max_files_per_trigger: int = 64) -> StreamingQuery:
@@ -51,16 +47,12 @@ def run_stream(spark: SparkSession, landing_path: str, schema: T.StructType, fol
 def _touched_runs(batch: DataFrame, landing_path: str, schema: T.StructType) -> DataFrame:
     """All landed rows of the runs present in ``batch`` (a fresh listing of the folder).
 
-    A micro-batch holds a handful of runs, so their run_ts values are listed and pushed
-    to the scan as a filter: Parquet statistics skip the files of other runs.
+    A micro-batch holds few runs, so Spark broadcasts their times, by its size check, and
+    filters the landed rows where they are scanned.
     """
     landed = batch.sparkSession.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing_path)
-    distinct_runs = batch.select("run_ts").distinct()
-    runs = [r.run_ts.isoformat(sep=" ") for r in distinct_runs.limit(MAX_LISTED_RUNS + 1).collect()]
-    if len(runs) > MAX_LISTED_RUNS:
-        return landed.join(distinct_runs, "run_ts", "left_semi")
-    return landed.where(F.col("run_ts").isin([F.lit(t).cast("timestamp_ntz") for t in runs])) if runs \
-        else landed.limit(0)
+    runs = batch.select(F.col("run_ts").alias("touched")).distinct()
+    return landed.join(runs, F.col("run_ts") == F.col("touched"), "left_semi")
 
 
 def stream_flight_ingest(spark: SparkSession, landing_path: str, history_path: str, checkpoint: str,
