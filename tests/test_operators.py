@@ -209,6 +209,26 @@ def test_failed_replace_keeps_the_old_table(spark, store):
     assert [r.x for r in spark.read.parquet(path).collect()] == [1]
 
 
+def test_replace_that_fails_at_the_swap_keeps_the_old_table(spark, store, monkeypatch):
+    from tripmart.sources import store as tables
+    path = store.path("t")
+    replace_table(spark.createDataFrame([(1,)], "x int"), path)
+    rename = tables._rename
+
+    def fail_for_new_rows(spark, source, target):
+        if ".staging-" in source:
+            raise OSError("no connection")
+        rename(spark, source, target)
+
+    monkeypatch.setattr(tables, "_rename", fail_for_new_rows)
+    with pytest.raises(OSError):
+        replace_table(spark.createDataFrame([(2,)], "x int"), path)
+    assert [r.x for r in spark.read.parquet(path).collect()] == [1]
+    monkeypatch.undo()
+    replace_table(spark.read.parquet(path).select((F.col("x") + 2).alias("x")), path)
+    assert [r.x for r in spark.read.parquet(path).collect()] == [3]
+
+
 def _write_text(spark, path, lines):
     spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(path)
 
@@ -228,6 +248,27 @@ def test_strict_dimension_load_keeps_values_and_fails_whole_on_a_bad_line(spark,
     assert spark.read.parquet(table).count() == 3
 
 
+def test_strict_load_keeps_line_breaks_and_empty_text(spark, store):
+    # Made-up location lines with a quoted line break, empty text and an empty field.
+    lines = ["country,city,lat,lon", '"K\nR","",37.46,126.44', ",Bangkok,,"]
+    loaded = load_locations(spark, _file(spark, store, "breaks", lines), store.path("breaks"))
+    assert _rows(loaded) == _rows(spark.createDataFrame([("K\nR", "", 37.46, 126.44), (None, "Bangkok", None, None)], loaded.schema))
+    with pytest.raises(CsvFormatError):
+        load_locations(spark, _file(spark, store, "open", lines + ['KR,"Busan,1,2', "KR,Jeju,3,4"]), store.path("breaks"))
+
+
+def test_staged_text_reads_back_unchanged(spark, store):
+    from tripmart.plans.staging import read_staged_flights, stage_flights
+    # Made-up airport names with line breaks, quotes, backslashes and padding.
+    names = ["a\nb", "c\r\nd", "", None, ' "q", ', "\\n", "#1"]
+    at = dt.datetime(2024, 2, 15, 10)
+    flights = spark.createDataFrame([(at, "KE1", at, "NRT", n, n, at, "2024-02-15") for n in names],
+                                    "run_ts timestamp_ntz, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FLIGHT_INFO))
+    stage_flights(flights, store.path("staged"))
+    back = read_staged_flights(spark, store.path("staged")).drop("run_date")
+    assert _rows(back) == _rows(flights.drop("run_ts"))
+
+
 def test_location_load_fails_on_a_non_numeric_coordinate(spark, store):
     # Made-up location lines, one with a coordinate that is not a number.
     lines = ["country,city,lat,lon", "KR,Incheon,37.46,126.44", "TH,Bangkok,13.75,", "SG,Singapore,north,103.8"]
@@ -253,17 +294,17 @@ def test_tolerant_load_reasons(spark, store):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_skew_safe_lookup_equals_the_plain_join(spark, how):
-    from tripmart.operators.joins import hot_keys, skew_safe_lookup
-    # One key holding most rows, a NULL key and a key the lookup lacks.
-    facts = spark.createDataFrame([("hot", i) for i in range(500)] + [("cold", 1), (None, 2), ("absent", 3)],
+def test_lookup_with_copies_equals_the_plain_join(spark, how):
+    from tripmart.operators.joins import lookup_with_copies
+    # One row that makes up most of the table, a key with many different rows, a NULL key and a key the lookup lacks.
+    facts = spark.createDataFrame([("hot", 7)] * 500 + [("hot", i) for i in range(50)] + [("cold", 1), (None, 2), (None, 2), ("absent", 3)],
                                   "k string, v int")
     lookup = spark.createDataFrame([("hot", 10.0), ("cold", 20.0), (None, 30.0)], "lk string, price double")
-    hot = hot_keys(facts, ["k"], max_keys=10, rows_per_salt=70).collect()
-    assert [(r["k"], r["__salts"]) for r in hot] == [("hot", 8)]
-    salted = skew_safe_lookup(facts, lookup, ["k"], ["lk"], how, max_keys=10, rows_per_salt=70)
     plain = facts.join(lookup, facts["k"] == lookup["lk"], how)
-    assert _rows(salted.select("k", "v", "lk", "price")) == _rows(plain.select("k", "v", "lk", "price"))
+    for piece in (1, 70, 501, 100_000):
+        joined = lookup_with_copies(facts, lookup, ["k"], ["lk"], how, piece)
+        assert joined.columns == plain.columns
+        assert _rows(joined) == _rows(plain)
 
 
 def test_business_day_is_the_seoul_date_of_a_utc_time(spark):

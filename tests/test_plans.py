@@ -55,6 +55,12 @@ def test_board_broadcasts_the_dimension_and_pushes_the_day_to_the_scan(spark, ro
     assert "SortMergeJoin" not in final and "BroadcastHashJoin" in final
 
 
+def test_page_walk_shuffles_no_flights(spark, root):
+    plan = plan_of(flights.page_walk(spark, f"{root}/sf0.001"))
+    exchanged = [b for b in plan.split("\n\n") if ") Exchange" in b]
+    assert exchanged and all("data" not in b and "items" not in b and "body" not in b for b in exchanged)
+
+
 def test_top_one_per_key_combines_before_the_shuffle(spark, root):
     d = f"{root}/sf0.01"
     plan = plan_of(marts.rate_history_latest(table(spark, d, "exchange_rate")))

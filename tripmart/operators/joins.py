@@ -3,9 +3,7 @@
 Dimension sides are small by nature and Spark broadcasts them through
 ``spark.sql.autoBroadcastJoinThreshold``, which checks the estimated size at planning
 time and, with adaptive execution, the real size at run time; beyond it the join falls
-back to a shuffle join. A fact side is never hinted. The one explicit broadcast is the
-list of hot keys in ``skew_safe_lookup``, which holds at most ``MAX_HOT_KEYS`` rows by
-construction.
+back to a shuffle join. No side is ever hinted.
 """
 
 from __future__ import annotations
@@ -16,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.dedup import distinct_with_copies
+
 
 def key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:
     """Equality of ``keys`` between two frames; ``<=>`` when ``null_safe``."""
@@ -70,57 +70,25 @@ def attach_scalar(df: DataFrame, lookup: DataFrame, cond: Column, columns: dict[
     return df.select("*", *[picked.select(src).scalar().alias(name) for name, src in columns.items()])
 
 
-# A key is hot when it holds more than 1/MAX_HOT_KEYS of all rows, so at most
-# MAX_HOT_KEYS keys can be hot and their list is small enough to broadcast.
-MAX_HOT_KEYS = 1000
-# Rows one task should handle for a hot key: keys with fewer rows are never split, and
-# a hot key is split into ceil(rows / ROWS_PER_SALT) pieces.
-ROWS_PER_SALT = 1_000_000
-# At most this many pieces per hot key, which bounds the copies of its lookup row.
-MAX_SALTS = 10_000
+# Copies of one row that a single task writes out together.
+COPIES_PER_PIECE = 100_000
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], max_keys: int = MAX_HOT_KEYS,
-             rows_per_salt: int = ROWS_PER_SALT, max_salts: int = MAX_SALTS) -> DataFrame:
-    """Keys holding more than 1/``max_keys`` of the rows of ``df`` and more than
-    ``rows_per_salt`` rows, each with ``__salts``, the number of pieces to split it into.
+def lookup_with_copies(facts: DataFrame, lookup: DataFrame, fact_keys: Sequence[str], lookup_keys: Sequence[str],
+                       how: str = "inner", piece: int = COPIES_PER_PIECE) -> DataFrame:
+    """Joins facts to a lookup holding at most one row per key, each distinct fact row once.
 
-    Counting is one partially aggregated pass over the key columns. At most ``max_keys``
-    keys can pass the threshold, which bounds the result's size.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.select(F.sum("__n")).scalar()
-    threshold = F.greatest(F.lit(rows_per_salt), total / F.lit(max_keys))
-    salts = F.least(F.lit(max_salts), F.ceil(F.col("__n") / F.lit(rows_per_salt))).cast("int")
-    return counts.where(F.col("__n") > threshold).select(*keys, salts.alias("__salts"))
-
-
-def skew_safe_lookup(facts: DataFrame, lookup: DataFrame, fact_keys: Sequence[str], lookup_keys: Sequence[str],
-                     how: str = "inner", max_keys: int = MAX_HOT_KEYS, rows_per_salt: int = ROWS_PER_SALT,
-                     max_salts: int = MAX_SALTS) -> DataFrame:
-    """Joins facts to a lookup holding at most one row per key, splitting hot keys.
-
-    A shuffle join sends every row of a key to one task, so a key holding a third of
-    the facts would stall one task with a third of the work. Here each hot key (see
-    ``hot_keys``; a bounded list, broadcast) has its fact rows spread over as many
-    pieces as its size calls for, by a deterministic per-row salt, and its lookup row
-    is copied once per piece; other keys use salt 0 and join as usual. The result is
-    the plain equi-join (``how`` is 'inner' or 'left'); no row is dropped or repeated.
+    A row stored many times would send all its copies to one task of the join. Equal rows
+    are therefore counted first, which happens mostly before the shuffle, and the copies
+    are written out after the join, in pieces that are dealt over all tasks. The result is
+    the plain equi-join (``how`` is 'inner' or 'left').
     """
     if how not in ("inner", "left"):
-        raise ValueError("skew_safe_lookup supports inner and left joins")
-    hot = hot_keys(facts.select(*fact_keys), fact_keys, max_keys, rows_per_salt, max_salts)
-    hot_f = F.broadcast(hot.select(*[F.col(k).alias(f"__h{i}") for i, k in enumerate(fact_keys)], "__salts"))
-    f_on = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"__h{i}") for i, k in enumerate(fact_keys)])
-    f = facts.join(hot_f, f_on, "left").withColumn(
-        "__salt", F.when(F.col("__salts").isNotNull(),
-                         F.pmod(F.monotonically_increasing_id(), F.col("__salts"))).otherwise(F.lit(0)))
-    f = f.drop("__salts", *[f"__h{i}" for i in range(len(fact_keys))])
-    hot_l = F.broadcast(hot.select(*[F.col(k).alias(f"__g{i}") for i, k in enumerate(fact_keys)], "__salts"))
-    l_on = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"__g{i}") for i, k in enumerate(lookup_keys)])
-    pieces = F.when(F.col("__salts").isNotNull(), F.sequence(F.lit(0), F.col("__salts") - 1)) \
-        .otherwise(F.array(F.lit(0)))
-    lk = lookup.join(hot_l, l_on, "left").withColumn("__lsalt", F.explode(pieces))
-    lk = lk.drop("__salts", *[f"__g{i}" for i in range(len(fact_keys))])
-    cond = reduce(lambda a, b: a & b, [f[fk] == lk[lk_] for fk, lk_ in zip(fact_keys, lookup_keys)])
-    return f.join(lk, cond & (f["__salt"] == lk["__lsalt"]), how).drop("__salt", "__lsalt")
+        raise ValueError("lookup_with_copies supports inner and left joins")
+    rows = distinct_with_copies(facts, "__copies")
+    on = reduce(lambda a, b: a & b, [rows[f] == lookup[k] for f, k in zip(fact_keys, lookup_keys)])
+    last = F.floor((F.col("__copies") - 1) / piece)
+    pieces = rows.join(lookup, on, how).withColumn("__piece", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    size = F.least(F.lit(piece), F.col("__copies") - F.col("__piece") * piece).cast("int")
+    dealt = pieces.repartition(*fact_keys, "__piece")
+    return dealt.withColumn("__copy", F.explode(F.array_repeat(F.lit(True), size))).drop("__copies", "__piece", "__copy")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import day_text, on_day, time_text
 from tripmart.operators import attach_scalar, first_per_key
-from tripmart.operators.joins import skew_safe_lookup
+from tripmart.operators.joins import lookup_with_copies
 
 ORIGIN = "ICN"
 
@@ -71,10 +71,9 @@ def cheapest_complete_fares(fares: DataFrame, day: Day = None) -> DataFrame:
 
 def _with_fares(board: DataFrame, fares: DataFrame, how: str, day: Day) -> DataFrame:
     best = cheapest_complete_fares(fares, day)
-    # A flight stored many times is a hot key of this join. The reduced fares sit behind
-    # an aggregate, where adaptive skew handling cannot split the join, so hot keys are
-    # salted explicitly.
-    joined = skew_safe_lookup(board, best, ["flight_iata", "departure_datetime"], ["__fi", "__dt"], how)
+    # A flight stored many times would be a hot key of this join. The reduced fares sit behind
+    # an aggregate, where adaptive skew handling cannot split the join.
+    joined = lookup_with_copies(board, best, ["flight_iata", "departure_datetime"], ["__fi", "__dt"], how)
     return joined.select(*BOARD_COLUMNS, "price", "cabin")
 
 

@@ -2,8 +2,8 @@
 
 Spark's CSV reader parses lazily: with a column pruned it never looks at the other
 fields, so a malformed line can pass or fail depending on what the caller selects. The
-loaders here therefore read each line as text and judge every line themselves, with the
-field count taken honouring quotes, before any value is used.
+loaders here therefore judge every record in full before any value is used. The tolerant
+loader goes line by line, so that a stray quote costs one line and not the rest of the file.
 """
 
 from __future__ import annotations
@@ -26,11 +26,18 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# An empty field is NULL and a quoted empty one is empty text. Spark's reader tells them apart
+# only if NULL has a name of its own, so it gets one that no file holds.
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0000NULL\u0000", "emptyValue": ""}
+
 # yyyy-MM-dd, then 'T' or a space, then HH:mm:ss with optional fractional seconds and an
 # optional offset suffix that is ignored.
 _TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
 
 
+_MALFORMED = "__malformed"  # the text of a record with too few or too many fields
+
+
 class CsvFormatError(ValueError):
     """A strict load found lines that break the file's format; nothing was written."""
 
@@ -53,7 +60,7 @@ def _string_ddl(columns: Sequence[str]) -> str:
 
 
 def _split_fields(lines: DataFrame, columns: Sequence[str]) -> Column:
-    return F.from_csv(F.col("line"), _string_ddl(columns), {"escape": '"', "mode": "PERMISSIVE"})
+    return F.from_csv(F.col("line"), _string_ddl(columns), READ_OPTIONS | {"mode": "PERMISSIVE"})
 
 
 def _data_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
@@ -62,25 +69,34 @@ def _data_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
 
 
 def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType, examples: int = 5) -> DataFrame:
-    """Reads a CSV file with a header, failing on any malformed line.
+    """Reads a CSV file with a header, failing on any malformed record.
+
+    The header must name the schema's columns in order. Every record must hold exactly
+    ``len(schema)`` fields, quotes must be closed, and every non-empty value of a non-string
+    column must convert to its type; otherwise ``CsvFormatError`` is raised, listing a few
+    offending records. Values are kept exactly (padding, quotes, line breaks, Unicode); an
+    empty field reads as NULL and a quoted empty one as empty text. Blank lines are skipped.
 
-    The header must name the schema's columns in order. Every data line must hold exactly ``len(schema)`` fields, and every non-empty value
-    of a non-string column must convert to its type; otherwise ``CsvFormatError`` is
-    raised, listing a few offending lines. Values are kept exactly (padding, quotes,
-    apostrophes, Unicode); an empty field reads as NULL.
+    Quoted text may hold line breaks, so each file is read by one task: this is for
+    curated reference files, not for bulk data.
     """
     names = schema.fieldNames()
-    header = ",".join(names)
-    unquoted = F.replace("line", F.lit('"'), F.lit(""))
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
-    if lines.where(unquoted == header).isEmpty():
-        raise CsvFormatError(f"{path}: no header line {header!r}")
-    data = lines.where(unquoted != header)
-    bad_count = data.where(field_count(F.col("line")) != len(names))
-    bad = [r.line for r in bad_count.limit(examples).collect()]
+    quotes = F.sum(F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit(""))))
+    open_quotes = spark.read.text(path).groupBy(F.input_file_name()).agg(quotes.alias("quotes")).where("quotes % 2 = 1")
+    if not open_quotes.isEmpty():
+        raise CsvFormatError(f"{path}: a quoted field is never closed")
+    records = (spark.read.schema(f"{_string_ddl(names)}, `{_MALFORMED}` string").options(**READ_OPTIONS)
+               .option("multiLine", "true").option("columnNameOfCorruptRecord", _MALFORMED).csv(path))
+    is_header = F.lit(True)
+    for name in names:
+        is_header = is_header & F.col(name).eqNullSafe(F.lit(name))
+    is_header = is_header & F.col(_MALFORMED).isNull()
+    if records.where(is_header).isEmpty():
+        raise CsvFormatError(f"{path}: no header line {','.join(names)!r}")
+    bad = [r[_MALFORMED] for r in records.where(F.col(_MALFORMED).isNotNull()).limit(examples).collect()]
     if bad:
-        raise CsvFormatError(f"{path}: lines without {len(names)} fields, e.g. {bad!r}")
-    raw = data.select(_split_fields(data, names).alias("r")).select("r.*")
+        raise CsvFormatError(f"{path}: records without {len(names)} fields, e.g. {bad!r}")
+    raw = records.where(~is_header).select(*names)
 
     def value(f: T.StructField) -> Column:
         return plain_number(F.col(f.name)) if f.dataType == T.DoubleType() else F.col(f.name).try_cast(f.dataType)
@@ -107,6 +123,7 @@ def read_csv_tolerant(spark: SparkSession, path: str, columns: Sequence[tuple[st
     ('fields' for a wrong field count, 'type' for a value that does not convert) and the
     typed columns, which are NULL on rejects. ``columns`` pairs each name with a
     converter from text (None keeps text); an empty field is NULL and always converts.
+    Records end with their line: one with a quoted line break comes back as two rejects.
     """
     names = [n for n, _ in columns]
     data = _data_lines(spark, path, ",".join(names))
@@ -137,9 +154,13 @@ def write_dated_csv(df: DataFrame, path: str, date_col: str) -> None:
 
 
 def read_dated_csv(spark: SparkSession, path: str, schema: T.StructType, date_col: str) -> DataFrame:
-    """Reads staged CSV folders back with a header and declared types, plus the date column."""
+    """Reads staged CSV folders back with a header and declared types, plus the date column.
+
+    Quoted text may hold line breaks, so each file is read by one task; ``write_dated_csv``
+    keeps files to the advisory partition size.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField(date_col, T.DateType())])
-    df = spark.read.schema(full).option("header", "true").options(**CSV_OPTIONS).csv(path)
+    df = spark.read.schema(full).option("header", "true").option("multiLine", "true").options(**READ_OPTIONS).csv(path)
     return df.select(date_col, *schema.fieldNames())
 
 

@@ -38,8 +38,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     attempts = pages.where(F.col("run_ts").isNotNull() & F.col("offset").isNotNull())
     parsed = attempts.select("run_ts", "offset", "response_id", "status", "fetched_at",
                              F.when(F.col("status") == 200, raw_items(F.col("body"), "data")).alias("items"))
+    # Flights are counted here, so that callers who only need the walk never shuffle them.
     return parsed.select("run_ts", "offset", "response_id", "status", "fetched_at",
-                         F.col("items").isNotNull().alias("usable"), parsed_items(F.col("items"), FLIGHT_ELEMENT).alias("data"))
+                         F.col("items").isNotNull().alias("usable"), F.array_size("items").alias("n_flights"), parsed_items(F.col("items"), FLIGHT_ELEMENT).alias("data"))
 
 
 def walk_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -54,7 +55,6 @@ def walk_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     parsed = parse_pages(pages)
     chosen = first_per_key(parsed, ["run_ts", "offset"],
                            [F.col("usable").desc(), F.col("fetched_at").desc(), F.col("response_id").desc()])
-    chosen = chosen.withColumn("n_flights", F.when(F.col("usable"), F.size("data")))
     # Each run's end is found on slim rows (no page contents) and joined back on
     # (run_ts, offset), the partitioning the chosen pages already have, so the parsed
     # pages are shuffled once, never again by run.

@@ -2,9 +2,9 @@
 
 Plain Parquet has no row-level DML, so every change is expressed as a whole write:
 
-- ``replace_table`` computes the new contents into a staging folder first and only then
-  overwrites the table, so a failed computation leaves the old table readable and a
-  table may be rebuilt from itself;
+- ``replace_table`` writes the new contents to a folder beside the table and then swaps the
+  two by renaming, so a failure leaves the old table readable and a table may be rebuilt
+  from itself;
 - ``append_table`` adds files, partitioned by a date where the table has one;
 - ``overwrite_partitions`` rewrites only the date partitions present in the new data
   (dynamic partition overwrite), which is how upserts touch only the batch's dates;
@@ -66,6 +66,14 @@ def _remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, p = _hadoop_fs(spark, source)
+    if fs is None:
+        raise RuntimeError("replacing a table needs a session with file-system access")
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """The shared folder tables are written under."""
     root = spark.conf.get(WAREHOUSE_CONF, None)
@@ -158,20 +166,28 @@ def create_if_absent(df: DataFrame, path: str, partition_by: Sequence[str] = ())
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replaces a table in full, safely.
 
-    A new table is written directly. An existing one is replaced in two steps: the new
-    contents are computed into a staging folder beside the table, and if that fails the
-    table is untouched. Only then is the table overwritten from the staged
-    files, which also makes it safe for ``df`` to read the table it replaces.
+    The new contents are written once, to a folder beside the table; if that fails the
+    table is untouched. Then the old table is renamed to ``<path>.replaced-<id>`` and the new one
+    takes its place; if that fails the old one is put back. The replaced table stays on
+    disk, so that it can be restored; remove it when it is no longer needed.
     """
     spark = df.sparkSession
     if not path_exists(spark, path):
-        clustered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        seed_table(df, path, partition_by)
         return
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    clustered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging).select(*df.columns)
-    staged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    _remove_own(spark, staging)
+    run = uuid.uuid4().hex[:12]
+    staging, replaced = f"{path.rstrip('/')}.staging-{run}", f"{path.rstrip('/')}.replaced-{run}"
+    try:
+        seed_table(df, staging, partition_by)
+    except Exception:
+        _remove_own(spark, staging)
+        raise
+    _rename(spark, path, replaced)
+    try:
+        _rename(spark, staging, path)
+    except Exception:
+        _rename(spark, replaced, path)
+        raise
 
 
 def materialize(df: DataFrame, near: str) -> tuple[DataFrame, str]:
