@@ -344,6 +344,26 @@ def test_stream_with_a_run_split_over_micro_batches_equals_batch(spark, store):
     assert sum(streamed.values()) == 102
 
 
+@pytest.mark.parametrize("gap", ["filled", "closed by the next run", "declared complete"])
+def test_pages_after_a_gap_wait_until_the_walk_is_certain(spark, store, gap):
+    landing, hist, ckpt = store.path("landing"), store.path("flight_info"), store.path("ckpt")
+    loads.seed_flight_history(spark.createDataFrame([], FLIGHT_INFO), hist)
+    # Made-up attempts: the page at offset 200 lands before the one at offset 100 is known.
+    early = [(1, 0, 200, _page([f"AA{i}" for i in range(100)]), RUN, RUN), (2, 100, 500, "oops", RUN, RUN), (3, 200, 200, _page(["CC1"]), RUN, RUN)]
+    late = {"filled": [(4, 100, 200, _page(["BB1", "BB2"]), RUN, RUN + dt.timedelta(seconds=2))],
+            "closed by the next run": [(5, 0, 200, _page(["DD1"]), RUN + dt.timedelta(days=1), RUN + dt.timedelta(days=1))],
+            "declared complete": []}[gap]
+    spark.createDataFrame(early, FLIGHT_PAGES).write.parquet(f"{landing}/early")
+    stream_flight_ingest(spark, landing, hist, ckpt)
+    assert loads.read_flight_history(spark, hist).count() == 100
+    spark.createDataFrame(late, FLIGHT_PAGES).write.parquet(f"{landing}/late")
+    stream_flight_ingest(spark, landing, hist, ckpt, last_run_complete=gap == "declared complete")
+    batch_path = store.path("batch")
+    loads.seed_flight_history(spark.createDataFrame([], FLIGHT_INFO), batch_path)
+    loads.ingest_flights(spark.createDataFrame(early + late, FLIGHT_PAGES), batch_path)
+    assert _rows(loads.read_flight_history(spark, hist)) == _rows(loads.read_flight_history(spark, batch_path))
+
+
 def test_warehouse_follows_the_setting_then_the_shared_checkpoint_folder(spark, tmp_path):
     from tripmart.sources.store import WAREHOUSE_CONF, warehouse_root
     before = spark.conf.get(WAREHOUSE_CONF, None)

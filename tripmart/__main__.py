@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from datetime import datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
-from tripmart.jobs import catalog, fares, flights, landed, rates, weather
+from tripmart.jobs import AS_OF_CONF, catalog, fares, flights, landed, rates, weather
 
 MODULES = (flights, fares, rates, weather, catalog, landed)
 
@@ -32,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tripmart", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("--data", help="folder holding one Parquet table per name")
-    parser.add_argument("--as-of", help="business day yyyy-MM-dd for the daily jobs")
+    parser.add_argument("--as-of", help="business day yyyy-MM-dd for the daily jobs (default: today in Seoul)")
     parser.add_argument("--warehouse", help="folder the jobs write their tables under")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -46,7 +48,8 @@ def main(argv: list[str] | None = None) -> None:
         builder = builder.config("spark.tripmart.warehouse", args.warehouse)
     spark = builder.getOrCreate()
     fn = registry[args.job]
-    kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
+    as_of = args.as_of or spark.conf.get(AS_OF_CONF, None) or datetime.now(ZoneInfo("Asia/Seoul")).date().isoformat()
+    kwargs = {"as_of": as_of} if "as_of" in inspect.signature(fn).parameters else {}
     fn(spark, args.data, **kwargs).show(args.show, truncate=False)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from tripmart.operators import Rule, expand_aliases, first_per_key, insert_absent, null_columns, violations
 from tripmart.schemas import EXCHANGE_RATE, FLIGHT_INFO, FLIGHT_PRICE, LOAD_META, WEATHER
-from tripmart.sources.flights import flatten_walk, walk_pages
+from tripmart.sources.flights import flatten_walk, settled_pages, walk_pages
 from tripmart.sources.forecasts import flatten_parsed_forecasts, parse_forecasts, set_aside_forecasts
 from tripmart.sources.offers import flatten_parsed_offers, parse_offers, set_aside_offers
 from tripmart.sources.rates import CURRENCY_ALIASES, rate_snapshot_scan
@@ -141,13 +141,17 @@ def flight_delta(flights: DataFrame, history: DataFrame) -> DataFrame:
     return new.select(*FLIGHT_INFO_COLUMNS, "run_ts", "offset", "pos")
 
 
-def ingest_flights(pages: DataFrame, history_path: str, failed_path: str | None = None) -> None:
+def ingest_flights(pages: DataFrame, history_path: str, failed_path: str | None = None,
+                   open_run: F.Column | None = None) -> None:
     """Walks the landed pages and appends unseen flights to the history at ``history_path``.
 
-    Offsets that never succeeded are appended to ``failed_path`` when given.
+    Offsets that never succeeded are appended to ``failed_path`` when given. Of a run that is
+    still landing (``open_run``), pages after its first gap are left for a later load.
     """
     spark = pages.sparkSession
     walked = walk_pages(pages)
+    if open_run is not None:
+        walked = settled_pages(walked, pages, open_run)
     if failed_path is not None:
         # Two outputs read the walk; keeping it for this load parses the pages once.
         walked = walked.persist(StorageLevel.MEMORY_AND_DISK)

@@ -11,7 +11,7 @@ dedup downstream depends on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import iso_day, wall_clock
@@ -80,6 +80,18 @@ def page_walk(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     return walk_pages(pages, page_size).drop("data")
 
 
+def settled_pages(walked: DataFrame, pages: DataFrame, open_run: Column, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The walked pages that pages still to come for ``open_run`` cannot rule out.
+
+    While a run is still landing, a page after a missing or failed offset may turn out to lie
+    past the run's end. So of the open run only the pages before its first gap are kept; other runs keep all.
+    """
+    ok = page_walk(pages.where(F.col("run_ts") == open_run), page_size).where("state = 'ok'").select("run_ts", "offset")
+    place = (F.row_number().over(Window.partitionBy("run_ts").orderBy("offset")) - 1) * page_size
+    reach = ok.withColumn("place", place).where("offset = place").agg(F.max("offset")).first()[0]
+    return walked.where((F.col("run_ts") != open_run) | (F.col("offset") <= F.lit(-1 if reach is None else reach)))
+
+
 def flatten_walk(walked: DataFrame) -> DataFrame:
     """One flight row per element of each 'ok' page, in arrival order.
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -55,12 +55,35 @@ def _touched_runs(batch: DataFrame, landing_path: str, schema: T.StructType) ->
     return landed.join(runs, F.col("run_ts") == F.col("touched"), "left_semi")
 
 
+def _newest_run(pages: DataFrame) -> Column:
+    newest = pages.agg(F.max("run_ts").cast("string")).first()[0]
+    return F.lit(newest).cast("timestamp_ntz")
+
+
 def stream_flight_ingest(spark: SparkSession, landing_path: str, history_path: str, checkpoint: str,
-                         failed_path: str | None = None, max_files_per_trigger: int = 64) -> StreamingQuery:
-    """Appends unseen flights from newly landed feed pages to the flight history."""
+                         failed_path: str | None = None, max_files_per_trigger: int = 64,
+                         last_run_complete: bool = False) -> StreamingQuery:
+    """Appends unseen flights from newly landed feed pages to the flight history.
+
+    Runs land one after another. The newest run is open: its pages after a missing or failed
+    offset wait, since a page still to come may end the walk before them. They are loaded
+    once the gap is filled or a later run lands, or at the end if ``last_run_complete``
+    says that no more pages of the newest run will come.
+    """
+    def landed() -> DataFrame:
+        return spark.read.schema(FLIGHT_PAGES).option("recursiveFileLookup", "true").parquet(landing_path)
+
     def fold(batch: DataFrame, epoch_id: int) -> None:
-        loads.ingest_flights(_touched_runs(batch, landing_path, FLIGHT_PAGES), history_path, failed_path)
-    return run_stream(spark, landing_path, FLIGHT_PAGES, fold, checkpoint, max_files_per_trigger)
+        # The run before the batch's newest one may have pages that waited for it to close.
+        runs = batch.select("run_ts").distinct()
+        before = _newest_run(landed().where(F.col("run_ts") < _newest_run(batch)).join(runs, "run_ts", "left_anti"))
+        pages = landed().join(runs.union(spark.range(1).select(before)), "run_ts", "left_semi").select(*FLIGHT_PAGES.fieldNames())
+        loads.ingest_flights(pages, history_path, failed_path, _newest_run(landed()))
+
+    query = run_stream(spark, landing_path, FLIGHT_PAGES, fold, checkpoint, max_files_per_trigger)
+    if last_run_complete:
+        loads.ingest_flights(landed().where(F.col("run_ts") == _newest_run(landed())), history_path, failed_path)
+    return query
 
 
 def stream_fare_ingest(spark: SparkSession, landing_path: str, history_path: str, checkpoint: str,
