@@ -180,7 +180,7 @@ def test_similar_lines(docs):
     for r in sorted((r for r in docs.collect() if r.doc_id is not None), key=lambda r: r.doc_id):
         for line in (r.text or "").split("\n"):
             words = set(line.split())
-            if len(words) >= 5:
+            if words:
                 gone[r.doc_id] += any(5 * len(words & e) >= 4 * len(words | e) for e in earlier)
                 earlier.append(words)
     found = lines.without_similar_lines(docs).collect()
@@ -188,6 +188,12 @@ def test_similar_lines(docs):
     assert all(r.n_removed == gone[r.doc_id] for r in found)
 
 
+def test_short_lines_count_too(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\n\na b c d e\nMenu"), (2, "All rights reserved.\n\na b c d\nMenu\na b c")], "doc_id long, text string")
+    found = _by_id(lines.without_similar_lines(docs))
+    assert found[1].n_removed == 0 and found[2].text == "\na b c"
+
+
 def test_neighbours_recall(spark):
     vectors = np.random.default_rng(4).normal(size=(600, 32))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]

@@ -85,11 +85,11 @@ def similar_lines(docs: DataFrame, similarity: float, least_words: int) -> DataF
             .select("doc_id", "line_no"))
 
 
-def without_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8, least_words: int = 5) -> DataFrame:
+def without_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8, least_words: int = 1) -> DataFrame:
     """Removes each line whose set of words has Jaccard similarity ``similarity`` or more with an earlier line's.
 
     Lines are ordered by document id and position; a line goes even if the earlier one goes too. Lines of
-    fewer than ``least_words`` different words always stay. Returns (doc_id, n_lines, n_removed, text), one row
+    fewer than ``least_words`` different words always stay, by default only blank ones. Returns (doc_id, n_lines, n_removed, text), one row
     per document. Null counts as empty. Ids should be unique: rows that share an id share their removals.
     Rows without an id stay whole and match nothing.
     """
