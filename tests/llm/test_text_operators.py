@@ -175,6 +175,14 @@ def test_later_passages_go(docs, texts):
     assert all("".join(passages.sentences(t)) == t for t in texts.values())
 
 
+def test_passages_are_found_at_any_offset(spark):
+    # Made-up words without any sentence end, after openings of different lengths.
+    passage = " ".join(f"p{i}" for i in range(50))
+    rows = [(i, " ".join([*(f"a{i}x{j}" for j in range(i)), passage, *(f"z{i}x{j}" for j in range(30 - i))])) for i in range(30)]
+    found = _by_id(passages.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found[0].n_removed == 0 and all(found[i].words_removed >= 25 for i in range(1, 30))
+
+
 def test_similar_lines(docs):
     earlier, gone = [], Counter()
     for r in sorted((r for r in docs.collect() if r.doc_id is not None), key=lambda r: r.doc_id):

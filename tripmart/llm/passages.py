@@ -20,14 +20,44 @@ from pyspark.sql import functions as F
 from tripmart.llm.shared import slices, stored
 
 BATCH_BYTES = 4_000_000  # text whose runs are handed on at once
-LONGEST = 20  # words; longer sentences are cut into parts of this length
+WINDOW = 13  # words; sentences of this length or more are cut into parts of at most this length
 # Words that end no sentence and no line, then one more word with the white space after it.
-_SENTENCE = re.compile(r"(?:\A\s+)?(?:\S++(?<![.!?])[^\S\n]++(?=\S)){0,%d}+\S++\s*+" % (LONGEST - 1))
+_SENTENCE = re.compile(r"(?:\A\s+)?(?:\S++(?<![.!?])[^\S\n]++(?=\S))*+\S++\s*+")
+_WORD = re.compile(r"(?:\A\s+)?\S++\s*+")
+
+
+def _parts(sentence: str) -> Iterator[str]:
+    """Cuts a long sentence after the word with the lowest hash in each window of ``WINDOW`` words.
+
+    The places depend on the words around them only, so a passage is cut alike wherever it begins.
+    """
+    ranks = list(map(xxhash.xxh3_64_intdigest, sentence.split()))
+    if len(ranks) < WINDOW:
+        yield sentence
+        return
+    words = _WORD.findall(sentence)
+    start, end, lowest = 0, WINDOW, min(ranks[:WINDOW])
+    while True:
+        cut = end - ranks[start:end][::-1].index(lowest)
+        yield "".join(words[start:cut])
+        # The next place is the first word that ranks as low, or else the lowest in the window after this place.
+        start, end = cut, cut + WINDOW
+        after = ranks[start:end]
+        low = min(after, default=lowest + 1)
+        if low <= lowest:
+            end = start + next(i for i, r in enumerate(after) if r <= lowest) + 1
+            low = ranks[end - 1]
+        elif len(after) < WINDOW:
+            break
+        lowest = low
+    if start < len(words):
+        yield "".join(words[start:])
 
 
 def sentences(text: str) -> list[str]:
-    """Cuts ``text`` after sentence ends and line ends; the parts joined give the text again."""
-    return _SENTENCE.findall(text) or ([text] if text else [])
+    """Cuts ``text`` after sentence ends and line ends, and within long sentences; the parts joined give the text again."""
+    found = _SENTENCE.findall(text) or ([text] if text else [])
+    return [part for s in found for part in (_parts(s) if len(s) >= 2 * WINDOW - 1 else (s,))]
 
 
 def sentence_runs(parts: list[str], least_sentences: int, least_words: int) -> Iterator[tuple[bytes, int, int]]:
