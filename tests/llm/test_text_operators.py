@@ -183,6 +183,26 @@ def test_passages_are_found_at_any_offset(spark):
     assert found[0].n_removed == 0 and all(found[i].words_removed >= 25 for i in range(1, 30))
 
 
+def test_closing_sentences_of_a_passage_go(spark):
+    # Made-up sentences of 10, 10, 10 and 4 words.
+    passage = " ".join(" ".join(f"{s}{i}" for i in range(n)) + "." for s, n in (("a", 10), ("b", 10), ("c", 10), ("d", 4)))
+    docs = spark.createDataFrame([(1, f"{passage} One."), (2, f"Two. {passage} Three.")], "doc_id long, text string")
+    found = _by_id(passages.without_repeated_passages(docs))
+    assert found[1].n_removed == 0 and found[2].text == "Two. Three."
+
+
+def test_sentence_runs_cover_all_long_runs():
+    pick = random.Random(6)
+    for _ in range(300):
+        sizes = [pick.randint(1, 13) for _ in range(pick.randint(1, 12))]
+        runs = [r[1:] for r in passages.sentence_runs([" ".join(["w"] * n) for n in sizes], 2, 25)]
+        assert len(runs) == len(set(runs)) and all(b - a >= 2 and sum(sizes[a:b]) >= 25 for a, b in runs)
+        for a in range(len(sizes)):
+            for b in range(a + 2, len(sizes) + 1):
+                if sum(sizes[a:b]) >= 25:
+                    assert {i for x, y in runs if a <= x and y <= b for i in range(x, y)} == set(range(a, b))
+
+
 def test_similar_lines(docs):
     earlier, gone = [], Counter()
     for r in sorted((r for r in docs.collect() if r.doc_id is not None), key=lambda r: r.doc_id):

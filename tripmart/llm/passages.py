@@ -61,19 +61,22 @@ def sentences(text: str) -> list[str]:
 
 
 def sentence_runs(parts: list[str], least_sentences: int, least_words: int) -> Iterator[tuple[bytes, int, int]]:
-    """For each sentence, the shortest run from there that is long enough: (hash, first sentence, sentence after the last)."""
+    """The shortest long-enough run from each sentence, and the one up to each: (hash, first sentence, sentence after the last).
+
+    Together, those inside a longer run cover all of it.
+    """
     words = [p.split() for p in parts]
     text = [" ".join(w) for w in words]
-    end = size = 0
-    for first, own in enumerate(words):
-        while end < len(parts) and (size < least_words or end < first + least_sentences):
-            size += len(words[end])
-            end += 1
-        if size < least_words or end < first + least_sentences:
-            return
-        if own:
-            yield xxhash.xxh3_128_digest(" ".join(text[first:end])), first, end
-        size -= len(own)
+    first = size = 0
+    for end, last in enumerate(words, 1):
+        size += len(last)
+        begun = first
+        while size >= max(1, least_words) and end >= first + least_sentences:
+            size -= len(words[first])
+            first += 1
+        # Without a new start, the run from the latest one is the shortest that ends here.
+        for start in range(begun if first > begun else max(0, first - 1), first):
+            yield xxhash.xxh3_128_digest(" ".join(text[start:end])), start, end
 
 
 def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_sentences: int = 2,
@@ -95,14 +98,17 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                 rows = batch.slice(part.start, part.stop - part.start)
                 found = [list(sentence_runs(sentences(t or ""), least_sentences, least_words)) for t in rows["text"].to_pylist()]
                 hashes, first, end = zip(*chain.from_iterable(found), strict=True) if any(found) else ((), (), ())
+                halves = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2)
                 docs_of_runs = rows["doc_id"].take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
-                yield pa.record_batch({"hash": pa.array(hashes, pa.binary()), "doc_id": docs_of_runs,
+                yield pa.record_batch({"name": halves[:, 0].copy(), "rest": halves[:, 1].copy(), "doc_id": docs_of_runs,
                                        "first": pa.array(first, pa.int32()), "end": pa.array(end, pa.int32())})
 
-    runs = stored(rows.where("doc_id is not null").mapInArrow(hashed, f"hash binary, doc_id {id_type}, first int, end int"))
-    earliest = (runs.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "first")).alias("earliest"))
-                .where("times > 1").select("hash", "earliest"))
-    later = (runs.join(earliest, "hash").where(F.struct("doc_id", "first") != F.col("earliest"))
+    runs = stored(rows.where("doc_id is not null").mapInArrow(hashed, f"name long, rest long, doc_id {id_type}, first int, end int"))
+    # Most runs occur once. Counting half of each hash drops them before places are compared.
+    common = runs.groupBy("name").count().where("count > 1").select("name")
+    repeated = stored(runs.join(common, "name", "left_semi"))
+    earliest = repeated.groupBy("name", "rest").agg(F.min(F.struct("doc_id", "first")).alias("earliest"))
+    later = (repeated.join(earliest, ["name", "rest"]).where(F.struct("doc_id", "first") != F.col("earliest"))
              .groupBy("doc_id").agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends")))
 
     @F.arrow_udf("n_sentences int, n_removed int, words_removed long, text string")
