@@ -19,8 +19,9 @@ from tripmart.sources.tables import table_path
 LEAST_LANGUAGE_SCORE = 0.15
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Adds a stored key of its own to each row, since ids may be missing or repeated."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,13 +31,19 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one of each set of equal texts."""
-    return _without(docs, exact_dedup.exact_groups(docs).where("not kept"))
+    """Keeps one of each set of equal texts, the one with the largest id."""
+    rows = _keyed(docs)
+    groups = exact_dedup.exact_groups(rows.select(F.struct("doc_id", "row_key").alias("place"), "text"), "place")
+    return rows.join(groups.where("kept").select("doc_id.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one of each group of near copies."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id != component_id"))
+    """Keeps one of each group of near copies, the one with the smallest id."""
+    rows = _keyed(docs)
+    groups = simhash.near_duplicates(rows, "row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(place).alias("place"))
+    return rows.join(kept.select("place.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Reference
 
+import corpus_pipeline
 from tripmart.llm import bpe, components, exact_dedup, language, lines, mixing, neighbours, passages, quality, repeats, simhash
 from tripmart.llm.queries import vocabulary_path
 
@@ -120,6 +121,16 @@ def test_exact_groups(docs):
     assert all((r.keep_id, r.group_size) == want[r.doc_id] and r.kept == (r.doc_id == r.keep_id) for r in found)
 
 
+def test_one_copy_stays_whatever_its_id(spark):
+    same, other = "the cat sat on the mat", "le chien dort dans le jardin"
+    rows = [(1, same), (1, same), (None, same), (2, same), (2, other), (3, other), (None, "x y z"), (None, "x y z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = corpus_pipeline.one_exact_copy(spark, docs, "").collect()
+    assert sorted(map(tuple, exact), key=str) == sorted([(2, same), (3, other), (None, "x y z")], key=str)
+    near = corpus_pipeline.one_near_copy(spark, docs, "").collect()
+    assert sorted(map(tuple, near), key=str) == sorted([(1, same), (2, other), (None, "x y z")], key=str)
+
+
 def _simhash(text):
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text).encode().split()
     if not words:
