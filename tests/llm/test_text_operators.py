@@ -99,6 +99,13 @@ def test_repeated_bytes(docs, texts):
             assert (found[i].n_bytes, found[i].n_removed, found[i].n_spans) == (len(b), gone.sum(), (np.diff(gone.astype(int), prepend=0) == 1).sum())
 
 
+def test_bytes_shared_with_a_row_without_id_go(spark):
+    shared = " ".join(f"w{i}" for i in range(70))
+    rows = [(None, "q" * 150), (None, f"one {shared} two"), (1, f"Three: {shared}. Four")]
+    found = _by_id(repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found[1].kept == b"Three:. Four"
+
+
 def test_quality_of_held_out_texts(spark):
     pick = random.Random(2)
     rows = [(i, " ".join(w.upper() + "!!" if i % 3 == 0 else w for w in pick.choices(WORDS["en"], k=40)), int(i % 3 > 0)) for i in range(300)]

@@ -108,7 +108,10 @@ def _runs_of(docs: DataFrame, length: int, with_place: bool) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
-    """Ranges of window starts whose ``length`` bytes also start elsewhere: (doc_id, start, windows)."""
+    """Ranges of window starts whose ``length`` bytes also start elsewhere: (doc_id, start, windows).
+
+    ``docs`` has (doc_id, text), where no doc_id is null.
+    """
     common = _runs_of(docs, length, False).groupBy("name").count().where("count > 1").select("name")
     alive = stored(_runs_of(docs, length, True).join(common, "name", "left_semi"))
     contents = stored(alive.groupBy("name", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("at")))
@@ -149,7 +152,11 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     unique: rows that share an id share their removals. Rows without an id stay whole.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    ranges = (repeated_windows(rows, length).groupBy("doc_id")
+    # Rows without an id get a stored number, so that each has a place of its own.
+    unnamed = stored(rows.where("doc_id is null").withColumn("row", F.monotonically_increasing_id()))
+    placed = rows.where("doc_id is not null").withColumn("row", F.lit(-1).cast("long")).union(unnamed)
+    ranges = (repeated_windows(placed.select(F.struct("doc_id", "row").alias("doc_id"), "text"), length)
+              .select("doc_id.doc_id", "start", "windows").where("doc_id is not null").groupBy("doc_id")
               .agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows")))
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")
