@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import bpe, exact_dedup, language, lines, mixing, neighbours, passages, quality, repeats, simhash
+from tripmart.llm import bpe, decontamination, exact_dedup, language, lines, mixing, neighbours, passages, phrases, quality, ranking, repeats, simhash
 from tripmart.llm.shared import held_out
 from tripmart.sources.tables import table_path
 
@@ -81,3 +81,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly match an earlier line."""
     return lines.without_similar_lines(_table(spark, data_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its words stand in passages of the benchmark, and of which items."""
+    found = decontamination.find_benchmark(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["first"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranking.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
