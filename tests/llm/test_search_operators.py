@@ -160,19 +160,21 @@ def test_collocations_equal_brute_force(spark, least, top):
     assert sorted(tuple(r) for r in phrases.collocations(docs, least=least, top=top).collect()) == _collocations(made, least, top)
 
 
-def test_phrases_are_counted_alike_in_small_blocks(monkeypatch):
+def test_blocks_hold_each_phrase_once(monkeypatch):
     texts = [b"one two three four five six seven, one two", b"", b"one two three " * 5]
 
     def counted():
-        found = Counter()
-        for words, repeated in phrases._blocks(texts):
+        words, found = phrases._Words("en"), Counter()
+        for ids, repeated in phrases._blocks(texts, words):
             for size in range(1, 6):
-                found.update(tuple(words[i:i + size]) for i in range(len(words) - size + 1) if i + size > repeated and phrases.BORDER not in words[i:i + size])
+                found.update(tuple(ids[i:i + size]) for i in range(len(ids) - size + 1) if i + size > repeated and 0 not in ids[i:i + size])
         return found
 
     whole = counted()
-    monkeypatch.setattr(phrases, "BLOCK_BYTES", 10)
-    assert counted() == whole
+    monkeypatch.setattr(phrases, "CHUNK_BYTES", 3)
+    for size in (1, 10, 50):
+        monkeypatch.setattr(phrases, "BLOCK_BYTES", size)
+        assert counted() == whole
 
 
 def test_empty_tables_give_empty_results(spark, benchmark):

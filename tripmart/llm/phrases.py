@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -27,6 +28,7 @@ from tripmart.operators import first_n_per_key
 
 LONGEST = 5  # words in a phrase
 BLOCK_BYTES = 8_000_000  # text whose phrases are counted at once
+CHUNK_BYTES = 100_000  # text split into words at once; its words stay in the processor's cache
 SLOTS = 1 << 20  # 64-bit parts of the table of proposed phrases
 SAMPLED = 8  # one in so many pieces of text is in the sample
 BORDER = b"\xff"  # stands between pieces; no UTF-8 text holds this byte
@@ -53,20 +55,25 @@ class _Words(dict):
         return self[word]
 
 
-def _blocks(texts: list[bytes]) -> Iterator[tuple[list[bytes], int]]:
-    """The words of ``texts`` block by block, with borders between pieces: (words, how many the block before had too).
+def _blocks(texts: list[bytes], words: _Words) -> Iterator[tuple[np.ndarray, int]]:
+    """The words of ``texts`` by number, block by block, with borders between pieces: (numbers, how many the block before had too).
 
     A text may fill several blocks, each of which then repeats the last words of the one before.
     """
     for part in slices([len(t) for t in texts], BLOCK_BYTES):
         data = b"\n".join([*texts[part], b""]).translate(_TO_PIECES).replace(BORDER, b" \xff ")
-        at, repeated = 0, []
+        at, ids, size, repeated = 0, [], 0, 0
         while at < len(data):
-            end = data.find(b" ", at + BLOCK_BYTES)
+            end = data.find(b" ", at + CHUNK_BYTES)
             end = len(data) if end < 0 else end
-            words = repeated + data[at:end].split()
-            yield words, len(repeated)
-            at, repeated = end, words[1 - LONGEST:]
+            chunk = data[at:end].split()
+            ids.append(np.fromiter(map(words.__getitem__, chunk), np.int64, len(chunk)))
+            size += end - at
+            at = end
+            if size >= BLOCK_BYTES or at == len(data):
+                block = np.concatenate(ids)
+                yield block, repeated
+                ids, size, repeated = [block[1 - LONGEST:]], 0, min(len(block), LONGEST - 1)
 
 
 def _countable(ids: np.ndarray, hashes: np.ndarray, table: np.ndarray) -> Iterator[np.ndarray]:
@@ -82,13 +89,26 @@ def _countable(ids: np.ndarray, hashes: np.ndarray, table: np.ndarray) -> Iterat
 
 def _equal_phrases(ids: np.ndarray, start: np.ndarray, size: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Groups the phrases of ``size`` words at ``start``: (a start of each different phrase, its number of occurrences)."""
-    _, first, where, n = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    if all(np.array_equal(ids[start + j], ids[start[first][where] + j]) for j in range(size)):
-        return start[first], n
+    group, groups = pd.factorize(hashes)
+    one = np.empty(len(groups), np.int64)
+    one[group] = start  # any of the group's places
+    if all(np.array_equal(ids[start + j], ids[one + j][group]) for j in range(size)):
+        return one, np.bincount(group)
     _, first, n = np.unique(ids[start[:, None] + np.arange(size)], axis=0, return_index=True, return_counts=True)  # two phrases share a hash
     return start[first], n
 
 
+def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keeps one in ``SAMPLED`` pieces of the texts, drawn by a fixed seed, so that a repeated task draws the same."""
+    draw = np.random.default_rng(0)
+    for batch in batches:
+        kept = []
+        for text in batch["text"].cast(pa.binary()).to_pylist():
+            pieces = text.translate(_TO_PIECES).split(BORDER)
+            kept.append(b"\n".join(pieces[i] for i in np.flatnonzero(draw.random(len(pieces)) < 1 / SAMPLED)))
+        yield pa.record_batch([batch["lang"], pa.array(kept, pa.binary())], ["lang", "text"])
+
+
 def _count(texts: DataFrame, table: np.ndarray, before: np.ndarray | None) -> DataFrame:
     """Counts phrases of ``texts`` (lang, text) whose shorter parts are in ``table``: (lang, phrase, n), a few rows per phrase.
 
@@ -97,9 +117,7 @@ def _count(texts: DataFrame, table: np.ndarray, before: np.ndarray | None) -> Da
     """
     held = texts.sparkSession.sparkContext.broadcast((table, before))
 
-    def counted(lang: str, words: list[bytes], repeated: int) -> Iterator[pa.RecordBatch]:
-        known = _Words(lang)
-        ids = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+    def counted(lang: str, known: _Words, ids: np.ndarray, repeated: int) -> Iterator[pa.RecordBatch]:
         hashes = np.array(known.hashes, np.uint64)[ids]
         names = pa.array(list(known), pa.binary())
         table, before = held.value
@@ -126,22 +144,26 @@ def _count(texts: DataFrame, table: np.ndarray, before: np.ndarray | None) -> Da
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
                 rows = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for words, repeated in _blocks(rows.cast(pa.binary()).to_pylist()):
-                    yield from counted(lang, words, repeated)
+                words = _Words(lang)
+                for ids, repeated in _blocks(rows.cast(pa.binary()).to_pylist(), words):
+                    yield from counted(lang, words, ids, repeated)
 
     return texts.select("lang", "text").mapInArrow(count, "lang string, phrase binary, n long")
 
 
 def _listed(phrases: DataFrame) -> np.ndarray:
-    """The bit table that lists ``phrases`` (lang, phrase)."""
+    """The bit table that lists ``phrases`` (lang, phrase), and the longer repetitions of those that repeat one word."""
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for lang, phrase in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist(), strict=True):
-                seed, value = _seed(lang), 0
-                for word in phrase.split(b" "):
-                    value = value * _FACTOR + xxhash.xxh64_intdigest(word, seed)
-                found.append(value * _FACTOR % 2**64 >> 38)
+                hashes, value = [xxhash.xxh64_intdigest(word, _seed(lang)) for word in phrase.split(b" ")], 0
+                # A word that often follows itself may do so many times over, in few texts that the sample missed.
+                more = [hashes[0]] * (LONGEST - 1 - len(hashes)) if len(set(hashes)) == 1 else []
+                for size, word in enumerate([*hashes, *more], 1):
+                    value = (value * _FACTOR + word) % 2**64
+                    if size >= len(hashes):
+                        found.append(value * _FACTOR % 2**64 >> 38)
             bit = np.array(found, np.uint64)
             yield pa.record_batch([pa.array((bit >> np.uint64(6)).astype(np.int32)), pa.array((np.uint64(1) << (bit & np.uint64(63))).view(np.int64))], ["slot", "bits"])
 
@@ -174,9 +196,7 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
     empty phrase. Null texts have no words; a null language is ``und``.
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text")).where("text is not null")
-    turn = F.monotonically_increasing_id()
-    pieces = F.filter(F.split("text", r"[.,;:!?\n\x0B\f\r]"), lambda piece, i: F.pmod(F.col("turn") + i, F.lit(SAMPLED)) == 0)
-    sample = stored(texts.withColumn("turn", turn).select("lang", F.array_join(pieces, "\n").alias("text")))
+    sample = stored(texts.mapInArrow(_sampled, "lang string, text binary"))
     expected = least / SAMPLED
     _, proposed = _frequent(sample, max(1, round(expected - 3 * expected ** 0.5)), np.zeros(SLOTS, np.uint64))
     return _frequent(texts, least, proposed)[0]
