@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tripmart.llm import decontamination, phrases, ranking, terms
@@ -161,7 +162,7 @@ def test_collocations_equal_brute_force(spark, least, top):
 
 
 def test_blocks_hold_each_phrase_once(monkeypatch):
-    texts = [b"one two three four five six seven, one two", b"", b"one two three " * 5]
+    texts = pa.array([b"one two three four five six seven, one two", b"", b"one two three " * 5])
 
     def counted():
         words, found = phrases._Words("en"), Counter()

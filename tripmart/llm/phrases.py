@@ -27,7 +27,7 @@ from tripmart.llm.shared import slices, stored
 from tripmart.operators import first_n_per_key
 
 LONGEST = 5  # words in a phrase
-BLOCK_BYTES = 8_000_000  # text whose phrases are counted at once
+BLOCK_BYTES = 3_000_000  # text whose phrases are counted at once
 CHUNK_BYTES = 100_000  # text split into words at once; its words stay in the processor's cache
 SLOTS = 1 << 20  # 64-bit parts of the table of proposed phrases
 SAMPLED = 8  # one in so many pieces of text is in the sample
@@ -55,13 +55,13 @@ class _Words(dict):
         return self[word]
 
 
-def _blocks(texts: list[bytes], words: _Words) -> Iterator[tuple[np.ndarray, int]]:
+def _blocks(texts: pa.Array, words: _Words) -> Iterator[tuple[np.ndarray, int]]:
     """The words of ``texts`` by number, block by block, with borders between pieces: (numbers, how many the block before had too).
 
     A text may fill several blocks, each of which then repeats the last words of the one before.
     """
-    for part in slices([len(t) for t in texts], BLOCK_BYTES):
-        data = b"\n".join([*texts[part], b""]).translate(_TO_PIECES).replace(BORDER, b" \xff ")
+    for part in slices(pc.binary_length(texts).to_pylist(), BLOCK_BYTES):
+        data = b"\n".join([*texts[part].to_pylist(), b""]).translate(_TO_PIECES).replace(BORDER, b" \xff ")
         at, ids, size, repeated = 0, [], 0, 0
         while at < len(data):
             end = data.find(b" ", at + CHUNK_BYTES)
@@ -145,7 +145,7 @@ def _count(texts: DataFrame, table: np.ndarray, before: np.ndarray | None) -> Da
             for lang in pc.unique(batch["lang"]).to_pylist():
                 rows = batch["text"].filter(pc.equal(batch["lang"], lang))
                 words = _Words(lang)
-                for ids, repeated in _blocks(rows.cast(pa.binary()).to_pylist(), words):
+                for ids, repeated in _blocks(rows.cast(pa.binary()), words):
                     yield from counted(lang, words, ids, repeated)
 
     return texts.select("lang", "text").mapInArrow(count, "lang string, phrase binary, n long")
