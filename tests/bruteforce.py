@@ -336,6 +336,7 @@ WEATHER_RULES = (("weather_date", None), ("country", 2), ("city", 32), ("weather
 def weather_conformance(data_dir: str) -> list[dict]:
     out = []
     for r in flatten_forecast(data_dir):
+        r = {**r, "weather_condition": r["weather_condition"] or ""}
         v = []
         for col, n in WEATHER_RULES:
             if r[col] is None:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripmart.functions import plain_number
+from tripmart.plans import loads
 from tripmart.schemas import FLIGHT_PAGES, FORECAST_RESPONSES, LAT_LON_INFO, OFFER_RESPONSES, RATE_RESPONSES
 from tripmart.sources import landed
 from tripmart.sources.csv_files import CsvFormatError, field_count, read_csv_strict
@@ -55,9 +56,21 @@ def test_an_odd_quote_keeps_the_snapshot(spark):
 
 
 def test_triage_judges_the_whole_body(spark):
-    bodies = ['[{"a":1}]', '[{"a":1}] xx', '[{"a":1,"a":2}]', "[]", "null", '[{"a":', "", None]
+    bodies = ['[{"a":1}]', '[{"a":1}] xx', '[{"a":1,"a":2}]', "[]", "null", '[{"a":', "", None, '[{"a":1}]}', "[{'a':1}]"]
     states = landed.triage(_landed(spark, RATE_RESPONSES, bodies), landed.RATE_RESPONSES).orderBy("response_id")
-    assert [r.state for r in states.collect()] == ["ok", "failed", "ok", "empty", "empty", "failed", "failed", "failed"]
+    assert [r.state for r in states.collect()] == ["ok", "failed", "ok", "empty", "empty", "failed", "failed", "failed", "failed", "failed"]
+    bodies = ['{"data":[1]}', '{"data":[1]}}', "{'data':[1]}", '{"data":[1]', '{"data":1}', '{"data":null}', "{}", "[1]", '"x"', ' {"data":[{}]} ']
+    states = landed.triage(_landed(spark, FLIGHT_PAGES, bodies, offset=0), landed.FLIGHT_PAGES).orderBy("response_id")
+    assert [r.state for r in states.collect()] == ["ok", "failed", "failed", "failed", "empty", "empty", "empty", "empty", "empty", "ok"]
+
+
+def test_weather_without_a_named_condition_is_stored_as_empty(spark):
+    temp = '"dt":1707955200,"temp":{"max":2,"min":1}'
+    body = f'{{"daily":[{{{temp},"weather":[{{"id":800}}]}},{{{temp},"weather":[{{"main":null}}]}},{{{temp},"weather":[{{"main":"Rain"}}]}}]}}'
+    responses = _landed(spark, FORECAST_RESPONSES, [body], country="JP", city="Tokyo")
+    good, rejected = loads.new_weather_rows(responses)
+    assert [r.weather_condition for r in good.orderBy("pos").collect()] == ["", "", "Rain"]
+    assert rejected.count() == 0
 
 
 def test_only_plain_numbers_are_numbers(spark):

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.jobs import business_day, import_history, run_store, table
 from tripmart.plans import loads, marts, reports, workflows
 from tripmart.schemas import WEATHER
 from tripmart.sources import forecasts
-from tripmart.sources.store import overwrite_partitions, read_stored
+from tripmart.sources.store import read_stored
 
 
 def weather_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +56,7 @@ def weather_today(spark: SparkSession, data_dir: str, as_of: str | None = None)
     as_of = business_day(spark, as_of)
     today = marts.weather_today(table(spark, data_dir, "weather"), table(spark, data_dir, "country_city_code"),
                                 as_of)
-    path = run_store(spark, "weather_today").path("analytics/weather")
-    overwrite_partitions(today, path, ["date"])
-    stored = read_stored(spark, path, today.schema)
-    return stored.where(F.col("date") == F.lit(as_of).cast("date"))
+    return workflows.publish_weather_day(today, run_store(spark, "weather_today"), as_of)
 
 
 def weather_daily_refresh(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:

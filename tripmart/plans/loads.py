@@ -311,8 +311,12 @@ WEATHER_CONTRACT = (
 
 
 def weather_conformance(flat: DataFrame) -> DataFrame:
-    """Flattened forecast rows with ``ok`` and their ``violations`` array."""
-    marked = flat.withColumn("violations", violations(WEATHER_CONTRACT))
+    """Flattened forecast rows with ``ok`` and their ``violations`` array.
+
+    A day whose weather names no condition is stored like one without weather, with ''.
+    """
+    named = flat.withColumn("weather_condition", F.coalesce("weather_condition", F.lit("")))
+    marked = named.withColumn("violations", violations(WEATHER_CONTRACT))
     return marked.withColumn("ok", F.size("violations") == 0)
 
 

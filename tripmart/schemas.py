@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt"
-
 # ---------------------------------------------------------------- landed responses
 
 FLIGHT_PAGES = T.StructType([
@@ -191,5 +189,3 @@ CATALOG_ELEMENT = _struct(
     airport_name=_STR, iata_code=_STR, city_iata_code=_STR, city_name=_STR,
     country_iso2=_STR, country_name=_STR, currency_name=_STR,
 )
-
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import first_per_key
 from tripmart.schemas import CATALOG_ELEMENT
-from tripmart.sources.payloads import parsed_items, raw_items
+from tripmart.sources.payloads import with_items
 
 AIRPORTS, CITIES, COUNTRIES = "airports", "cities", "countries"
 
@@ -19,11 +19,11 @@ def usable_catalog_pages(pages: DataFrame) -> DataFrame:
     response_id, and pages whose offset is at least ``pagination.total`` are ignored.
     """
     total = F.get_json_object("body", "$.pagination.total").try_cast("long")
-    parsed = pages.select("kind", "offset", "response_id", "status", "fetched_at", raw_items(F.col("body"), "data").alias("items"), total.alias("total"))
+    parsed = with_items(pages.withColumn("total", total), "data", CATALOG_ELEMENT)
     usable = parsed.where((F.col("status") == 200) & F.col("items").isNotNull())
     chosen = first_per_key(usable, ["kind", "offset"], [F.col("fetched_at").desc(), F.col("response_id").desc()])
     within = F.coalesce(F.col("offset") < F.col("total"), F.lit(True))
-    return chosen.where(within).select("kind", "offset", parsed_items(F.col("items"), CATALOG_ELEMENT).alias("data"))
+    return chosen.where(within).select("kind", "offset", F.col("items").alias("data"))
 
 
 def flatten_catalog(pages: DataFrame) -> DataFrame:

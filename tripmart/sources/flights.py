@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripmart.functions import iso_day, wall_clock
 from tripmart.operators import first_n_per_key, first_per_key
 from tripmart.schemas import FLIGHT_ELEMENT
-from tripmart.sources.payloads import parsed_items, raw_items
+from tripmart.sources.payloads import with_items
 
 PAGE_SIZE = 100
 ORIGIN = "ICN"
@@ -36,11 +36,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     # Every attempt belongs to a run; stating it lets both branches of the walk share one
     # parse and one shuffle of the pages.
     attempts = pages.where(F.col("run_ts").isNotNull() & F.col("offset").isNotNull())
-    parsed = attempts.select("run_ts", "offset", "response_id", "status", "fetched_at",
-                             F.when(F.col("status") == 200, raw_items(F.col("body"), "data")).alias("items"))
+    parsed = with_items(attempts, "data", FLIGHT_ELEMENT).withColumn("items", F.when(F.col("status") == 200, F.col("items")))
     # Flights are counted here, so that callers who only need the walk never shuffle them.
     return parsed.select("run_ts", "offset", "response_id", "status", "fetched_at",
-                         F.col("items").isNotNull().alias("usable"), F.array_size("items").alias("n_flights"), parsed_items(F.col("items"), FLIGHT_ELEMENT).alias("data"))
+                         F.col("items").isNotNull().alias("usable"), F.array_size("items").alias("n_flights"), F.col("items").alias("data"))
 
 
 def walk_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -1,35 +1,42 @@
-"""Reading arrays out of JSON response bodies, one element at a time.
+"""Reading the array of records out of JSON response bodies.
 
-A body is judged as a whole only once: does it parse as JSON, and is the expected array
-there? Each element is then parsed by itself, with text leaves that callers cast, so a
-field of an unexpected type is NULL in its own row and costs no other row.
+A body is parsed once. The parse tells whether the whole text is JSON and gives the records of
+the expected array, with text leaves that callers cast. A record whose fields have
+unexpected types has NULLs there; a record of another kind than expected costs no other record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.schemas import CORRUPT, JSON_OPTIONS
+_PARSED = "__parsed"
 
 
-def is_json(body: Column) -> Column:
-    """Whether all of ``body`` is one JSON value; text after the value makes it invalid.
-
-    The body is parsed as a member of an object, since the parser stops after the first complete value.
-    """
-    wrapped = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), f"body string, {CORRUPT} string", JSON_OPTIONS)
-    return F.coalesce(wrapped.isNotNull() & wrapped.getField(CORRUPT).isNull() & (F.trim(body) != ""), F.lit(False))
+def _parse(field: str | None, element: T.DataType) -> Column:
+    """Parses ``body`` as a member of an object; text after a complete value would hide the member ``end``."""
+    items = T.ArrayType(element)
+    kind = items if field is None else T.StructType([T.StructField(field, items)])
+    wrapped = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"end":1}'))
+    return F.from_json(wrapped, T.StructType([T.StructField("body", kind), T.StructField("end", T.IntegerType())]), {"allowSingleQuotes": "false"})
 
 
-def raw_items(body: Column, field: str | None) -> Column:
-    """The elements of the array ``field`` of the body (of the body itself if None) as JSON text, else NULL."""
-    if field is None:
-        return F.when(is_json(body) & body.rlike(r"^\s*\["), F.from_json(body, "array<string>"))
-    return F.when(is_json(body), F.from_json(body, f"`{field}` array<string>").getField(field))
+def with_items(responses: DataFrame, field: str | None, element: T.StructType | None = None) -> DataFrame:
+    """Parses ``body`` and adds ``valid`` (all of it is one JSON value) and ``items``.
 
-
-def parsed_items(items: Column, element: T.StructType) -> Column:
-    """Each element parsed with ``element``; one that is no object gives NULL fields."""
-    return F.transform(items, lambda item: F.from_json(item, element))
+    ``items`` holds the elements of the array ``field`` of the body, or of the body itself if
+    None, each read as ``element``, or as JSON text without one. It is NULL if there is no such array.
+    """
+    def items(parsed: Column) -> Column:
+        body = parsed.getField("body")
+        return body if field is None else body.getField(field)
+
+    rows = responses.withColumn(_PARSED, _parse(field, element or T.StringType()))
+    found = items(F.col(_PARSED))
+    if element is not None:
+        # An element that is no object voids the array, which is then read again element by element.
+        each = F.transform(items(_parse(field, T.StringType())), lambda item: F.from_json(item, element))
+        found = F.coalesce(found, each)
+    valid = F.coalesce(F.col(f"{_PARSED}.end") == 1, F.lit(False))
+    return rows.withColumn("valid", valid).withColumn("items", F.when(F.col("valid"), found)).drop(_PARSED)
