@@ -10,18 +10,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators import distinct_with_copies, profile
-from tripmart.sources.flights import FLIGHT_COLUMNS, fare_requests, flatten_walk, walk_pages
+from tripmart.sources.flights import CURRENCY, FLIGHT_COLUMNS, ORIGIN, PAGE_SIZE, fare_requests, flatten_walk, walk_pages
+from tripmart.sources.forecasts import UNITS
 from tripmart.sources.landed import (
     CATALOG_PAGES,
     FLIGHT_PAGES,
     FORECAST_RESPONSES,
     OFFER_RESPONSES,
     RATE_RESPONSES,
-    LandedSource,
     triage,
 )
 
@@ -180,39 +180,64 @@ def _request_text(*parts) -> F.Column:
     return F.concat_ws("|", *[F.coalesce(p.cast("string"), F.lit("")) for p in parts])
 
 
-def refetch_list(landed: dict[str, DataFrame]) -> DataFrame:
-    """Request keys whose attempts never produced a usable (ok or empty) response.
+# The request keys of each source, besides the run, and their types.
+REQUEST_KEYS = {"kind": "string", "offset": "long", "destination": "string", "departure_date": "string", "country": "string", "city": "string"}
+
+
+def unanswered_requests(landed: dict[str, DataFrame]) -> DataFrame:
+    """Requests whose attempts never produced a usable (ok or empty) response, with a typed column per request key.
 
     Flight pages count as usable only with a ``data`` array, and offsets past a run's
-    end are left out. ``request`` joins the key's non-time values with '|'.
+    end are left out. Columns of keys that a source does not have are NULL; ``request`` joins its own with '|'.
     """
     out = []
-    if "flight_pages" in landed:
-        pages = landed["flight_pages"]
-        # The walk parses the bodies once and marks offsets without a usable attempt as
-        # failed; counting attempts needs no body, so that scan skips the body column.
-        failed = walk_pages(pages).where(F.col("state") == "failed").select("run_ts", "offset")
-        att = _attempts(pages, ["run_ts", "offset"], F.lit(False))
-        j = att.join(failed, ["run_ts", "offset"], "inner")
-        out.append(j.select(F.lit("flight_pages").alias("source"), _request_text(F.col("offset")).alias("request"),
-                            "run_ts", "attempts", "last_status"))
-    others: list[tuple[LandedSource, list[str]]] = [
-        (OFFER_RESPONSES, ["destination", "departure_date"]),
-        (FORECAST_RESPONSES, ["country", "city"]),
-        (RATE_RESPONSES, []),
-        (CATALOG_PAGES, ["kind", "offset"]),
-    ]
-    for source, parts in others:
+    for source in (FLIGHT_PAGES, OFFER_RESPONSES, FORECAST_RESPONSES, RATE_RESPONSES, CATALOG_PAGES):
         if source.name not in landed:
             continue
-        marked = triage(landed[source.name], source)
-        att = _attempts(marked, ["run_ts", *parts], F.col("state").isin("ok", "empty"))
-        out.append(att.where(F.col("__any_usable") == 0).select(
-            F.lit(source.name).alias("source"), _request_text(*[F.col(p) for p in parts]).alias("request"),
-            "run_ts", "attempts", "last_status"))
+        responses, keys = landed[source.name], [k for k in source.keys if k != "run_ts"]
+        if source is FLIGHT_PAGES:
+            # The walk parses the bodies once and marks offsets without a usable attempt as
+            # failed; counting attempts needs no body, so that scan skips the body column.
+            failed = walk_pages(responses).where(F.col("state") == "failed").select("run_ts", "offset")
+            missing = _attempts(responses, ["run_ts", "offset"], F.lit(False)).join(failed, ["run_ts", "offset"])
+        else:
+            marked = triage(responses, source)
+            missing = _attempts(marked, ["run_ts", *keys], F.col("state").isin("ok", "empty")).where(F.col("__any_usable") == 0)
+        own = [F.col(k) if k in keys else F.lit(None).cast(kind).alias(k) for k, kind in REQUEST_KEYS.items()]
+        out.append(missing.select(F.lit(source.name).alias("source"), "run_ts", *own, _request_text(*map(F.col, keys)).alias("request"), "attempts", "last_status"))
     return reduce(DataFrame.unionByName, out)
 
 
+def refetch_list(landed: dict[str, DataFrame]) -> DataFrame:
+    """The unanswered requests, with their number of attempts and the last one's status."""
+    return unanswered_requests(landed).select("source", "request", "run_ts", "attempts", "last_status")
+
+
+def refetch_plan(landed: dict[str, DataFrame], locations: DataFrame) -> DataFrame:
+    """The unanswered requests as URL parameters, ready to be sent again.
+
+    ``params`` holds 'name=value' texts, unencoded and without access keys. A forecast is asked for by the
+    coordinates of its location, in ``lat`` and ``lon``: one request per stored location, or one without coordinates if there is none.
+    """
+    def value(name: str, key: str) -> Column:
+        return F.concat(F.lit(f"{name}="), F.coalesce(F.col(key).cast("string"), F.lit("")))
+
+    params = {
+        FLIGHT_PAGES: [F.lit(f"dep_iata={ORIGIN}"), value("offset", "offset"), F.lit(f"limit={PAGE_SIZE}")],
+        CATALOG_PAGES: [value("offset", "offset"), F.lit(f"limit={PAGE_SIZE}")],
+        OFFER_RESPONSES: [F.lit(f"originLocationCode={ORIGIN}"), value("destinationLocationCode", "destination"), value("departureDate", "departure_date"),
+                          F.lit(f"currencyCode={CURRENCY}"), F.lit("adults=1"), F.lit("nonStop=true")],
+        RATE_RESPONSES: [F.lit("data=AP01")],
+        FORECAST_RESPONSES: [F.lit(f"units={UNITS}")],
+    }
+    chosen = F.coalesce(*[F.when(F.col("source") == source.name, F.array(*parts)) for source, parts in params.items()])
+    places = locations.select(F.col("country").alias("__country"), F.col("city").alias("__city"), "lat", "lon")
+    requests = unanswered_requests(landed)
+    # Only forecast requests have a country and a city, so no other request finds a location.
+    placed = requests.join(places, (F.col("country") == F.col("__country")) & (F.col("city") == F.col("__city")), "left")
+    return placed.select("source", "run_ts", *REQUEST_KEYS, chosen.alias("params"), "lat", "lon")
+
+
 def fare_request_coverage(pages: DataFrame, offers: DataFrame) -> DataFrame:
     """Each run's fare searches against what landed.
 
