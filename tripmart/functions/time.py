@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
+BUSINESS_OFFSET = dt.timedelta(hours=9)  # business days are those of Seoul, which has no daylight saving
 
 
 def wall_clock(c: Column) -> Column:
@@ -44,9 +45,9 @@ def epoch_day(c: Column) -> Column:
     return F.date_from_unix_date(F.floor(c / SECONDS_PER_DAY).cast("int"))
 
 
-def business_day(run_ts: Column, zone: str = "Asia/Seoul") -> Column:
-    """Calendar date in ``zone`` of a UTC wall-clock timestamp."""
-    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), run_ts))
+def business_day(run_ts: Column) -> Column:
+    """The business day of a UTC wall-clock timestamp: its calendar date in Seoul."""
+    return F.to_date(run_ts + F.lit(BUSINESS_OFFSET))
 
 
 def _as_date(day: str | dt.date) -> dt.date:
