@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 # The split pattern of byte-level BPE: contractions, words, numbers, other signs, white space.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-KEPT_WORDS = 800_000  # encodings of recent words, and as many pair checks, that a worker remembers
+KEPT_WORDS = 250_000  # encodings of recent words that a worker remembers, and as many of those before: 60 MB at most
+KEPT_PAIRS = 200_000  # pair checks that a worker remembers: 20 MB at most
 KEPT_LENGTH = 40
 DECODE_TOKENS = 1_000_000  # tokens decoded at once
 
@@ -82,7 +83,8 @@ class Tokenizer:
         self.automaton.make_automaton()
         self.shorter = [next((ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in ids), None) for t in self.text]
         self.words: dict[str, bytes] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.older_words: dict[str, bytes] = {}
+        self.pairs: dict[int, bool] = {}  # by left * number of tokens + right
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens that stood at one edge of ``token`` while it was built, each with the rank of the merge that ended it."""
@@ -97,23 +99,24 @@ class Tokenizer:
 
         Of equal merges the leftmost comes first, hence one strict comparison.
         """
-        known = self.pairs.get((left, right))
+        pair = left * len(self.text) + right
+        known = self.pairs.get(pair)
         if known is None:
-            if len(self.pairs) >= KEPT_WORDS:
+            if len(self.pairs) >= KEPT_PAIRS:
                 self.pairs.clear()
-            known = self.pairs[left, right] = not any(
+            known = self.pairs[pair] = not any(
                 (rank := self.merge_rank.get((a, b))) is not None and rank < a_until and rank <= b_until
                 for a, a_until in self._edge(left, 1) for b, b_until in self._edge(right, 0))
         return known
 
     def encode_piece(self, piece: str) -> list[int]:
         """Encodes one piece of text, given as one Latin-1 character for each byte."""
-        size, pairs, total = self.size, self.pairs, len(piece)
-        last, tokens = None, []
-        for _, token in self.automaton.iter_long(piece):  # mostly, the longest matches in a row already fit
-            if last is not None and not (pairs.get((last, token)) or self.compatible(last, token)):
+        size, pairs, total, n = self.size, self.pairs, len(piece), len(self.text)
+        tokens = [token for _, token in self.automaton.iter_long(piece)]  # mostly, the longest matches in a row already fit
+        known, last = pairs.get, tokens[0] if tokens else 0
+        for token in tokens[1:]:
+            if not known(last * n + token) and not self.compatible(last, token):
                 break
-            tokens.append(token)
             last = token
         else:
             return tokens
@@ -124,7 +127,7 @@ class Tokenizer:
         while at < total:
             end = at + size[token]
             if end not in dead:
-                fits = last is None or pairs.get((last, token))
+                fits = last is None or pairs.get(last * n + token)
                 if fits is None:
                     fits = self.compatible(last, token)
                 if fits:
@@ -151,7 +154,7 @@ class Tokenizer:
         The split pattern never joins white space to a character before it, so the text
         is cut before such blanks first, and the encodings of frequent words are looked up.
         """
-        ids, known = bytearray(), self.words
+        ids, known, older = bytearray(), self.words, self.older_words
         for part in self.special_split.split(text) if self.special_split else [text]:
             if part in self.special:
                 ids += array("I", [self.special[part]]).tobytes()
@@ -163,6 +166,8 @@ class Tokenizer:
                 pending = ""
             for word in words:
                 tokens = None if pending else known.get(word)
+                if tokens is None and not pending and word in older:
+                    tokens = known[word] = older[word]
                 if tokens is None:
                     alone, pending = not pending, f"{pending} {word}"
                     if not word or word[-1].isspace():
@@ -170,6 +175,8 @@ class Tokenizer:
                     tokens, pending = self._encode_pieces(pending), ""
                     if alone and len(word) <= KEPT_LENGTH:
                         if len(known) >= KEPT_WORDS:
+                            older.clear()
+                            older.update(known)
                             known.clear()
                         known[word] = tokens
                 ids += tokens
