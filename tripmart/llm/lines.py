@@ -66,8 +66,10 @@ def similar_lines(docs: DataFrame, similarity: float, least_words: int) -> DataF
                     F.array_sort(order).alias("order"), _parity("hashes", 0).alias("even"), _parity("hashes", 1).alias("odd")))
     prefix = (F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1).cast("int")
     place = F.struct("doc_id", "line_no")
+    # The words of a line are hashed and sorted once; the places of the lines are needed again at the end.
+    sets = stored(sets.withColumn("prefix", F.slice("order", 1, prefix)).drop("order"))
     # Lines with equal words are one set, which stands at its first place.
-    first = stored(sets.withColumn("prefix", F.slice("order", 1, prefix)).groupBy("words")
+    first = stored(sets.groupBy("words")
                    .agg(F.min(place).alias("place"), F.count("*").alias("copies"), *(F.min(c).alias(c) for c in ("size", "prefix", "even", "odd"))))
     keyed = first.select("words", "size", "even", "odd", F.posexplode("prefix").alias("at", "key"))
     suspects = stored(keyed.alias("a").join(keyed.alias("b"), _may_match(similarity), "left_semi").select("words").distinct())
