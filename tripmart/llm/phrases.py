@@ -147,6 +147,8 @@ def _count(texts: DataFrame, table: np.ndarray, before: np.ndarray | None) -> Da
                 words = _Words(lang)
                 for ids, repeated in _blocks(rows.cast(pa.binary()), words):
                     yield from counted(lang, words, ids, repeated)
+                del rows, words, ids
+                pa.default_memory_pool().release_unused()
 
     return texts.select("lang", "text").mapInArrow(count, "lang string, phrase binary, n long")
 
@@ -180,7 +182,9 @@ def _frequent(texts: DataFrame, least: int, table: np.ndarray) -> tuple[DataFram
     """
     found, before = None, None
     while True:
-        counts = stored(_count(texts, table, before).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= F.when(F.length("phrase") > 0, least).otherwise(0)))
+        # The counts of a block are sums already. Adding them only behind the shuffle spares each map task a large table of phrases.
+        sums = _count(texts, table, before).repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+        counts = stored(sums.where(F.col("n") >= F.when(F.length("phrase") > 0, least).otherwise(0)))
         found = counts if found is None else found.union(counts)
         grown = table | _listed(counts.where(f"length(phrase) > 0 and size(split(cast(phrase as string), ' ')) < {LONGEST}"))
         if np.array_equal(grown, table):
