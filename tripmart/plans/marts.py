@@ -3,8 +3,8 @@
 Each mart is a pure function of DataFrames. Dimension joins are equi-joins against the
 small conformed dimension, which Spark broadcasts by its checked size. The one join
 between two fact tables (board and fares) shuffles both sides on the flight key, after
-the fares are reduced to one row per key with map-side partial aggregation, and flights
-stored very many times are salted across tasks.
+the fares are reduced to one row per key with map-side partial aggregation and equal board
+rows to one row with their number.
 """
 
 from __future__ import annotations
