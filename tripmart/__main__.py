@@ -13,9 +13,9 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
-from tripmart.jobs import AS_OF_CONF, catalog, fares, flights, landed, rates, weather
+from tripmart.jobs import AS_OF_CONF, catalog, dashboard, fares, flights, landed, rates, weather
 
-MODULES = (flights, fares, rates, weather, catalog, landed)
+MODULES = (flights, fares, rates, weather, catalog, landed, dashboard)
 
 
 def jobs() -> dict:
