@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.jobs import business_day, import_history, run_store, table
-from tripmart.plans import loads, marts, reports, workflows
+from tripmart.plans import comparisons, loads, marts, reports, workflows
 from tripmart.sources import flights as feed
 from tripmart.sources.store import write_and_read
 
@@ -162,6 +162,12 @@ def cheapest_fare_by_destination(spark: SparkSession, data_dir: str) -> DataFram
     return reports.cheapest_fare_by_destination(marts.priced_flights(board, fares))
 
 
+def fare_deals(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Every priced flight beside the usual fare to its city over the ``days`` days before."""
+    board, fares = _board_and_fares(spark, data_dir, None)
+    return comparisons.fare_deals(marts.priced_flights(board, fares), days)
+
+
 def flights_daily_refresh(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """The daily flights workflow over the data folder's landed responses and histories."""
     as_of = business_day(spark, as_of)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.jobs import business_day, import_history, run_store, table
-from tripmart.plans import loads, marts, reports, workflows
+from tripmart.plans import comparisons, loads, marts, reports, workflows
 from tripmart.schemas import WEATHER
 from tripmart.sources import forecasts
 from tripmart.sources.store import read_stored
@@ -70,3 +70,8 @@ def weather_daily_refresh(spark: SparkSession, data_dir: str, as_of: str | None
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts stored in more than one version, and how far their versions lie apart."""
     return reports.forecast_revisions(table(spark, data_dir, "weather"))
+
+
+def forecast_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off forecasts were, by country and the number of days ahead that they were made."""
+    return comparisons.forecast_reliability(loads.weather_versions(table(spark, data_dir, "forecast_responses"), table(spark, data_dir, "weather")))

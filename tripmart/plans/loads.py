@@ -286,6 +286,11 @@ def _rate_rows(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, marked.where(~F.col("ok"))
 
 
+def rate_versions(responses: DataFrame, history: DataFrame) -> DataFrame:
+    """All versions of all rates, with load metadata: those of ``history`` and the loadable ones that landed."""
+    return _with_empty_meta(history).unionByName(new_rate_rows(responses)[0])
+
+
 def ingest_rates(responses: DataFrame, history_path: str, rejects_path: str | None = None) -> None:
     """Upserts one rate per (exchange_date, country) from the landed snapshots.
 
@@ -332,6 +337,11 @@ def _weather_rows(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, marked.where(~F.col("ok"))
 
 
+def weather_versions(responses: DataFrame, history: DataFrame) -> DataFrame:
+    """All versions of all forecasts, with load metadata: those of ``history`` and the loadable ones that landed."""
+    return _with_empty_meta(history).unionByName(new_weather_rows(responses)[0])
+
+
 def ingest_weather(responses: DataFrame, history_path: str, rejects_path: str | None = None) -> None:
     """Upserts the newest forecast per (weather_date, country, city) from landed forecasts.
 
