@@ -66,6 +66,24 @@ def test_language_of_unseen_texts(docs):
     assert detect is not None and 0 <= min(r.found.score for r in found.values()) <= max(r.found.score for r in found.values()) <= 1
 
 
+def test_only_letters_tell_a_language(spark):
+    detect = language.language_detector({"en": [ord("a")], "zh": [ord("\u4e00")]})
+    texts = ["\u00b2", "\u00bd 12", "\u2167", "_", "a", "\U00020020", "\U00020020\U00020021 \u4e00"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = _by_id(rows.select("doc_id", detect("text").alias("found")))
+    assert [found[i].found.lang != "und" for i in range(len(texts))] == [False] * 4 + [True] * 3
+
+
+def test_counting_texts_in_slices_changes_nothing(texts, monkeypatch):
+    def counts():
+        return sorted((start + int(i), int(c), int(n)) for start, *found in language.ngram_counts(short) for i, c, n in zip(*found, strict=True))
+
+    short = [t for t in texts.values() if len(t) < 1500]
+    whole = counts()
+    monkeypatch.setattr(language, "PIECE_CHARS", 1600)
+    assert counts() == whole and whole
+
+
 def test_tokens_equal_the_library_and_decode(docs, texts):
     encode, decode = bpe.encoder(vocabulary_path()), bpe.decoder(vocabulary_path())
     library = Reference.from_file(vocabulary_path())
@@ -138,6 +156,20 @@ def test_one_copy_stays_whatever_its_id(spark):
     assert sorted(map(tuple, near), key=str) == sorted([(1, same), (2, other), (None, "x y z")], key=str)
 
 
+def test_stages_leave_a_column_named_like_their_key_alone(spark):
+    docs = spark.createDataFrame([(1, "a b c", "k1"), (2, "d e f", "k2")], "doc_id long, text string, Row_Key string")
+    for stage in (corpus_pipeline.one_exact_copy, corpus_pipeline.one_near_copy):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns and sorted(map(tuple, found.collect())) == sorted(map(tuple, docs.collect()))
+
+
+@pytest.mark.parametrize("shared_id", [1, None])
+def test_documents_that_share_an_id_are_mixed_one_by_one(spark, shared_id):
+    docs = spark.createDataFrame([(shared_id, f"w{i} " * 10, "s") for i in range(40)], "doc_id long, text string, source string")
+    times = Counter(r.text for r in corpus_pipeline.mixed_sources(spark, docs, "").collect())
+    assert abs(times.total() - 60) <= 1 and set(times.values()) <= {1, 2}
+
+
 def _simhash(text):
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text).encode().split()
     if not words:
@@ -186,6 +218,27 @@ def test_mix_meets_its_targets(docs, texts):
     assert sorted(map(str, found)) == sorted(map(str, mixing.mix(docs.repartition(7)).collect()))
 
 
+def test_sources_get_their_weights(docs):
+    source = {r.doc_id: r.source for r in docs.collect()}
+    found = mixing.mix(docs).collect()
+    size, taken = Counter(), Counter()
+    for r in found:
+        size[source[r.doc_id]] += r.size
+        taken[source[r.doc_id]] += r.taken
+    weight = {s: (3, 1, 2)[i % 3] for i, s in enumerate(sorted(size, key=lambda s: (s is None, s or "")))}
+    full = set()
+    while True:  # what full sources cannot take is shared out again
+        rest = 1.5 * size.total() - sum(2 * size[s] for s in full)
+        share = {s: rest * weight[s] / sum(w for t, w in weight.items() if t not in full) for s in size if s not in full}
+        over = {s for s in share if share[s] > 2 * size[s]}
+        if not over:
+            break
+        full |= over
+    target = {s: share.get(s, 2 * size[s]) for s in size}
+    assert all(r.target == pytest.approx(target[source[r.doc_id]]) and r.source_size == size[source[r.doc_id]] for r in found)
+    assert all(abs(taken[s] - target[s]) <= max(r.size for r in found if source[r.doc_id] == s) for s in size)
+
+
 def test_later_passages_go(docs, texts):
     found = _by_id(passages.without_repeated_passages(docs))
     assert found[108].n_removed == 0 and "w69." not in found[109].text and "Four." in found[109].text

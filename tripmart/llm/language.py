@@ -8,32 +8,34 @@ that the profile lacks counts as a whole profile's length.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.shared import slices
+from tripmart.llm.shared import slices, stored
 
 UNKNOWN = "und"
 PROFILE_SIZE = 300
 PIECE_CHARS = 400_000  # characters whose n-grams are counted at once
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 _SPACE = np.uint64(32)
 
 
 def _count(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Counts the n-grams of one to three letters of each text: (text index, n-gram code, count).
 
-    A code holds up to three 16-bit characters. Words are padded with a blank on each
-    side, and no n-gram reaches over a blank into the next word.
+    A code holds up to three 16-bit characters. Rarer characters, which need more bits, share the 6,400
+    codes for private use, where no letter is. Words are padded with a blank on each side, and no n-gram
+    reaches over a blank into the next word.
     """
     clean = [f" {_NOT_LETTERS.sub(' ', t.lower()).strip()} " for t in texts]
-    c = np.frombuffer("".join(clean).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) & np.uint64(0xFFFF)
+    c = np.frombuffer("".join(clean).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    c = np.where(c > 0xFFFF, 0xE000 + c % 6400, c)
     row = np.repeat(np.arange(len(clean), dtype=np.uint64), [len(t) for t in clean]) << np.uint64(48)
     blank = c == _SPACE
     one = (row | c)[~blank]
@@ -69,11 +71,13 @@ def learn_profiles(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     ``rows_per_language`` bounds the sample. Rows without a language or text teach
     nothing. Only the profiles, of ``PROFILE_SIZE`` n-grams each, reach the driver.
+
+    The chosen ids are stored first, so that Spark knows how few they are and need not shuffle the texts.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (rows.where("lang is not null and id is not null").select("id", "lang")
-              .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= rows_per_language).select("id").distinct())
+    chosen = stored(rows.where("lang is not null and id is not null").select("id", "lang")
+                    .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= rows_per_language).select("id").distinct())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
