@@ -19,38 +19,50 @@ from tripmart.sources.tables import table_path
 LEAST_LANGUAGE_SCORE = 0.15
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Adds a stored key of its own to each row, since ids may be missing or repeated."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Adds a stored key of its own to each row, since ids may be missing or repeated; also returns the key's name."""
+    key = "row_key"
+    while key in (c.lower() for c in docs.columns):
+        key += "_"
+    return stored(docs.withColumn(key, F.monotonically_increasing_id())), key
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents in one of the languages that the documents' own labels teach."""
+    """Keeps documents in one of the languages that the documents' own labels teach.
+
+    A text that is null, empty or without a letter is in none and goes.
+    """
     found = language.language_detector(language.learn_profiles(docs))("text")
     return docs.where(F.when(found["lang"] != language.UNKNOWN, found["score"]) >= LEAST_LANGUAGE_SCORE)
 
 
 def one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one of each set of equal texts, the one with the largest id."""
-    rows = _keyed(docs)
-    groups = exact_dedup.exact_groups(rows.select(F.struct("doc_id", "row_key").alias("place"), "text"), "place")
-    return rows.join(groups.where("kept").select("doc_id.row_key"), "row_key", "left_semi").select(docs.columns)
+    rows, key = _keyed(docs)
+    groups = exact_dedup.exact_groups(rows.select(F.struct("doc_id", key).alias("place"), "text"), "place")
+    return rows.join(groups.where("kept").select(f"doc_id.{key}"), key, "left_semi").drop(key)
 
 
 def one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one of each group of near copies, the one with the smallest id."""
-    rows = _keyed(docs)
-    groups = simhash.near_duplicates(rows, "row_key").select(F.col("doc_id").alias("row_key"), "component_id")
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    kept = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(place).alias("place"))
-    return rows.join(kept.select("place.row_key"), "row_key", "left_semi").select(docs.columns)
+    rows, key = _keyed(docs)
+    groups = simhash.near_duplicates(rows.select(key, "text"), key).select(F.col("doc_id").alias(key), "component_id")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", key)
+    kept = rows.select(key, "doc_id").join(groups, key).groupBy("component_id").agg(F.min(place).alias("place"))
+    return rows.join(kept.select(f"place.{key}"), key, "left_semi").drop(key)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes each document as often as the source mix asks: never, once or twice."""
-    turns = (mixing.mix(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.expr("int(taken div size)")).alias("turns"))
-             .select(F.col("doc_id").alias("taken_id"), F.explode(F.expr("sequence(1, turns)")).alias("turn")))
-    return docs.join(turns, docs["doc_id"].eqNullSafe(turns["taken_id"])).select(docs["*"])
+    """Takes each document as often as the source mix asks: never, once or twice.
+
+    Different documents that share an id, or have none, are taken each by its own count. Rows
+    with the same id, source and text are taken alike, as often as the most taken of them.
+    """
+    place = F.struct(docs["doc_id"], F.xxhash64(docs["source"], docs["text"]).alias("content"))
+    turns = (mixing.mix(docs.select(place.alias("doc_id"), "source", "text")).where("taken > 0")
+             .groupBy(F.col("doc_id").alias("taken_place")).agg(F.max(F.expr("int(taken div size)")).alias("turns"))
+             .select("taken_place", F.explode(F.expr("sequence(1, turns)"))))
+    return docs.join(turns, place == turns["taken_place"]).select(docs["*"])
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
