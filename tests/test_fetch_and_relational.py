@@ -6,11 +6,13 @@ import datetime as dt
 import json
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tripmart.operators import coerce, delete_where, distinct_values, fill_defaults, latest_snapshot, project, require_keys
 from tripmart.schemas import RATE_QUOTES
+from tripmart.sources import attempts
 from tripmart.sources.fetch import WalkNotFinished, fetch_pages, fetch_rows, land, land_feed, read_json_snapshot
 from tripmart.sources.flights import page_walk
 from tripmart.sources.landed import FORECAST_RESPONSES, split_responses
@@ -92,3 +94,16 @@ def test_land_feed_fails_when_the_walk_does_not_reach_the_end(spark):
         return (500, "{}") if offset == 100 else _feed(250)(offset, limit)
     with pytest.raises(WalkNotFinished):
         land_feed(spark, broken, store.path("broken"), RUN, page_size=100, max_pages=4, partitions=2)
+
+
+def test_landed_answers_are_read_in_small_pieces(spark, tmp_path):
+    path = str(tmp_path / "log")
+
+    def send(requests):  # made up for the test: 300 large pages, no two alike
+        text = F.repeat(F.sha2(F.col("offset").cast("string"), 256), 1500)
+        return requests.select("offset", "attempt", F.lit(200).alias("status"), F.concat(F.lit('{"data":["'), text, F.lit('"]}')).alias("body"))
+
+    tries = attempts.send_requests(spark.range(300).withColumnRenamed("id", "offset"), ["offset"], send, attempts.judge_pages, path)
+    assert tries.where("attempt = 1 and n_flights = 1 and not failed").count() == tries.count() == 300
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "log").rglob("*.parquet")]
+    assert max(m.row_group(i).total_byte_size for m in files for i in range(m.num_row_groups)) < 20_000_000

@@ -22,7 +22,7 @@ from tripmart.operators import insert_absent
 from tripmart.sources.flights import PAGE_SIZE
 from tripmart.sources.landed import OFFER_RESPONSES, triage
 from tripmart.sources.payloads import with_items
-from tripmart.sources.store import append_table, path_exists, read_stored
+from tripmart.sources.store import BODY_GROUPS, drop_materialized, materialize, path_exists, read_stored
 
 Send = Callable[[DataFrame], DataFrame]
 Judge = Callable[[DataFrame], DataFrame]
@@ -50,8 +50,12 @@ def send_requests(requests: DataFrame, keys: Sequence[str], send: Send, judge: J
     for attempt in range(1, tries + 1):
         log = _log(spark, path, schema)
         asked = requests if attempt == 1 else log.where((F.col("attempt") == attempt - 1) & F.col("failed")).select(*keys)
-        due = insert_absent(asked, log.where(F.col("attempt") == attempt), keys)
-        append_table(judge(send(due.withColumn("attempt", F.lit(attempt)))), path, ["attempt"])
+        due, due_path = materialize(insert_absent(asked, log.where(F.col("attempt") == attempt), keys), path)
+        if not due.isEmpty():
+            # Answers are landed as they come, neither shuffled nor sorted, since their bodies are large.
+            answers = judge(send(due.withColumn("attempt", F.lit(attempt)))).drop("attempt")
+            answers.write.mode("append").options(**BODY_GROUPS).parquet(f"{path.rstrip('/')}/attempt={attempt}")
+        drop_materialized(spark, due_path)
     wanted = requests.select(*[F.col(k).alias(f"__{k}") for k in keys])
     same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
     return _log(spark, path, schema).join(wanted, same, "left_semi")
