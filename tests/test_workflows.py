@@ -183,3 +183,22 @@ def test_city_catalog_export_keeps_empty_text_and_null_apart(spark, root):
     null_currency = rows.where("currency is null").first()
     assert any(x.startswith(f"{unmatched.city_code},") and x.endswith(',"",""') for x in lines)
     assert any(x.startswith(f"{null_currency.city_code},") and x.endswith(",") for x in lines)
+
+
+def test_loading_a_run_that_is_still_landing_parses_each_page_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(body: str) -> str:
+        read.add(1)
+        return body
+
+    # Made up for the test: two runs of three pages, each page with one flight.
+    page = F.format_string('{"data":[{"flight":{"iata":"KE%d"},"departure":{"scheduled":"2024-02-15T10:00:00+00:00"}}]}', "id")
+    run = F.when(F.col("id") < 3, "2024-02-14 01:00:00").otherwise("2024-02-15 01:00:00").cast("timestamp_ntz")
+    pages = spark.range(6).select(F.col("id").alias("response_id"), (F.col("id") % 3 * 100).alias("offset"), F.lit(200).alias("status"),
+                                  F.udf(counted)(page).alias("body"), run.alias("fetched_at"), run.alias("run_ts"))
+    path = str(tmp_path / "flight_info")
+    loads.seed_flight_history(spark.createDataFrame([], FLIGHT_INFO), path)
+    loads.ingest_flights(pages, path, open_run=F.lit("2024-02-15 01:00:00").cast("timestamp_ntz"))
+    assert sorted(r.flight_iata for r in loads.read_flight_history(spark, path).collect()) == ["KE0", "KE3"]
+    assert read.value == 6
