@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -202,3 +203,17 @@ def test_loading_a_run_that_is_still_landing_parses_each_page_once(spark, tmp_pa
     loads.ingest_flights(pages, path, open_run=F.lit("2024-02-15 01:00:00").cast("timestamp_ntz"))
     assert sorted(r.flight_iata for r in loads.read_flight_history(spark, path).collect()) == ["KE0", "KE3"]
     assert read.value == 6
+
+
+def test_flights_and_fares_load_at_the_same_time(spark, root, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def after_the_other_began(load):
+        def run(*args):
+            both.wait()
+            return load(*args)
+        return run
+
+    for name in ("ingest_flights", "ingest_fares"):
+        monkeypatch.setattr(loads, name, after_the_other_began(getattr(loads, name)))
+    assert flights.flights_daily_refresh(spark, f"{root}/sf0.001").columns == list(marts.PRICED_COLUMNS)
