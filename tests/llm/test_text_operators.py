@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -103,6 +104,18 @@ def test_tokens_of_random_text_equal_the_library():
             assert np.frombuffer(mine.encode(text), np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_each_different_word_is_encoded_once(monkeypatch):
+    with open(vocabulary_path(), encoding="utf-8") as f:
+        mine = bpe.Tokenizer(f.read())
+    library, pick, merged = Reference.from_file(vocabulary_path()), random.Random(2), []
+    monkeypatch.setattr(mine, "merge_words", lambda words, merge=mine.merge_words: merged.extend(words) or merge(words))
+    words = ["the", "cat.", "l'été", "x" * 90, "日本", "\n", "", "a\u3000", "é\xa0", "<|endoftext|>", "12"]
+    texts = ["", *(" ".join(pick.choices(words, k=pick.randint(0, 30))) for _ in range(500)), ""]
+    found = mine.encode_all(pa.array(["left out", *texts])[1:]).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert len(merged) == len(set(merged)) and b" cat." not in merged and merged.count(b" cat\xff.") == 1
+
+
 def test_repeated_bytes(docs, texts):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(b[i:i + 200] for _, b in rows for i in range(len(b) - 199))
