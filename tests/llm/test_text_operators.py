@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -306,6 +307,19 @@ def test_short_lines_count_too(spark):
     assert found[1].n_removed == 0 and found[2].text == "\na b c"
 
 
+def test_similar_lines_shuffle_the_texts_once(spark, tmp_path):
+    spark.createDataFrame([(1, "a b c d e\nf g"), (2, "a b c d\nh i")], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = lines.without_similar_lines(spark.read.parquet(f"{tmp_path}/docs"))
+        assert _by_id(found)[2].text == "h i"
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#\w+\]", plan)
+
+
 def test_neighbours_recall(spark):
     vectors = np.random.default_rng(4).normal(size=(600, 32))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
