@@ -307,6 +307,27 @@ def test_short_lines_count_too(spark):
     assert found[1].n_removed == 0 and found[2].text == "\na b c"
 
 
+def test_similar_lines_with_odd_blanks_and_many_words(spark):
+    """Pairs on both sides of the length from which lines are told apart by more bits, and words parted by any blank."""
+    pick, texts = random.Random(9), []
+    for size in (70, 79, 80, 81, 84, 95, 130):
+        line = [f"w{pick.randrange(10**6)}" for _ in range(size)]
+        for keep, more in ((size, 0), (size, size // 4), (size, size // 4 + 1), (size - size // 9, size // 9), (size - size // 9 - 1, size // 9 + 1)):
+            near = line[:keep] + [f"n{pick.randrange(10**6)}" for _ in range(more)]
+            texts.append("".join(w + pick.choice([" ", "  ", "\t", "\v", "\f", "\r"]) for w in pick.sample(near, len(near))))
+    sets = [set(t.split()) for t in texts]
+    expected = [int(any(5 * len(s & e) >= 4 * len(s | e) for e in sets[:i])) for i, s in enumerate(sets)]
+    found = _by_id(lines.without_similar_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].n_removed for i in range(len(texts))] == expected and 0 < sum(expected) < len(texts)
+
+
+def test_similar_lines_sort_no_texts(spark, tmp_path):
+    spark.createDataFrame([(1, "a b c d e\nf g"), (2, "a b c d\nh i")], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    found = lines.without_similar_lines(spark.read.parquet(f"{tmp_path}/docs"))
+    assert _by_id(found)[2].text == "h i"
+    assert "ShuffledHashJoin [doc_id" in found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
 def test_similar_lines_shuffle_the_texts_once(spark, tmp_path):
     spark.createDataFrame([(1, "a b c d e\nf g"), (2, "a b c d\nh i")], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
